@@ -308,14 +308,14 @@ APPROVAL_SIGNATURE = "Approval(address,address,uint256)"
 def _keys(entries: DataFrame, signature: str, value_indexed: bool | None) -> DataFrame:
     """Entries of ``signature`` whose first two arguments are indexed, with their map keys."""
     cond = (F.col("kind") == "evt") & (F.col("signature") == signature) \
-        & F.col("args")[0]["indexed"] & F.col("args")[1]["indexed"]
+        & F.coalesce(F.get("args", 0)["indexed"], F.lit(False)) & F.coalesce(F.get("args", 1)["indexed"], F.lit(False))
     if value_indexed is False:
-        cond = cond & ~F.coalesce(F.col("args")[2]["indexed"], F.lit(False))
+        cond = cond & ~F.coalesce(F.get("args", 2)["indexed"], F.lit(False))
     return (entries.filter(cond).select(
         "contract_address", "selector",
-        F.expr("substring(args[0].column, 5)").alias("k0"),
-        F.expr("substring(args[1].column, 5)").alias("k1"),
-        F.expr("substring(args[2].column, 5)").alias("k2"))
+        F.expr("substring(get(args, 0).column, 5)").alias("k0"),
+        F.expr("substring(get(args, 1).column, 5)").alias("k1"),
+        F.expr("substring(get(args, 2).column, 5)").alias("k2"))
         .dropDuplicates(["contract_address", "selector"]))
 
 

@@ -23,7 +23,7 @@ def default_token(tables: ChainTables, entries: DataFrame) -> str | None:
     """Busiest address (ties to the lowest) publishing both a fungible Transfer event
     (first two arguments indexed) and ``transfer(address,uint256)``."""
     evt = entries.filter((F.col("kind") == "evt") & (F.col("signature") == TRANSFER_EVENT)
-                         & F.col("args")[0]["indexed"] & F.col("args")[1]["indexed"]).select("contract_address")
+                         & F.coalesce(F.get("args", 0)["indexed"], F.lit(False)) & F.coalesce(F.get("args", 1)["indexed"], F.lit(False))).select("contract_address")
     fn = entries.filter((F.col("kind") == "fn") & (F.col("signature") == TRANSFER_FUNCTION)).select(
         "contract_address")
     candidates = evt.join(fn, "contract_address", "left_semi").distinct()

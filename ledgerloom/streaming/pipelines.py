@@ -37,8 +37,12 @@ from ledgerloom.sources.tables import (CONTRACTS, LOGS, SCHEMAS, TRACES, TRANSAC
 
 def _read_stream(tables: ChainTables, name: str, files_per_trigger: int):
     path = table_path(tables.root, name)
-    return (tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    if os.path.isfile(path):
+        # A table stored as a single file: watch its folder for that file name.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
