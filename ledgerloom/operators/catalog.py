@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions.abi import parse_abi
+from ledgerloom.functions.abi import NULL_ABI, parse_abi
 
 DEFAULT_NAMESPACE = "core"
 NAME_LIMIT_BYTES = 255
@@ -184,6 +184,8 @@ class Catalog:
         """Whole-pair refusals: null, unreadable, unsupported, name too long."""
         status = (self.pairs.select("contract_address", F.sha2(F.col("abi"), 256).alias("abi_hash"))
                   .distinct().join(self.parsed.select("abi_hash", "status"), "abi_hash", "left")
+                  .withColumn("status", F.when(F.col("abi_hash").isNull(), F.lit(NULL_ABI))
+                              .otherwise(F.col("status")))
                   .filter(F.col("status").isNotNull())
                   .select("contract_address", "abi_hash", F.lit(None).cast("int").alias("entry_pos"),
                           F.col("status").alias("reason")))
@@ -220,10 +222,26 @@ class Catalog:
                         (F.col("n_events") + F.col("n_functions")).alias("n_outputs"), "names"))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    from ledgerloom.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
-                  name_limit: int = NAME_LIMIT_BYTES) -> Catalog:
-    """Catalog of the selected (contract_address, abi) pairs."""
+                  name_limit: int = NAME_LIMIT_BYTES, materialize: bool = True) -> Catalog:
+    """Catalog of the selected (contract_address, abi) pairs.
+
+    With ``materialize`` the selected pairs, parsed ABIs and entries are
+    checkpointed once, so every derived table (gate, rejects, published
+    entries, manifest) reuses them instead of parsing and hashing again.
+    """
+    if materialize:
+        pairs = _materialize(pairs)
     parsed = parse_abis(pairs)
+    if materialize:
+        parsed = _materialize(parsed)
     per_abi = with_selectors(abi_entry_rows(parsed))
     keyed = pairs.select("contract_address", F.sha2(F.col("abi"), 256).alias("abi_hash")).filter(
         F.col("abi_hash").isNotNull()).distinct()
@@ -231,6 +249,8 @@ def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
     view_name = F.concat_ws("_", F.lit(namespace), F.col("contract_address"), F.col("kind"), F.col("name"))
     entries = entries.withColumn("view_name", view_name).withColumn(
         "name_bytes", F.octet_length("view_name").cast("int"))
+    if materialize:
+        entries = _materialize(entries)
     return Catalog(pairs, parsed, entries, namespace, name_limit)
 
 

@@ -36,17 +36,17 @@ def _catalog(spark, root):
 
 
 def _published_entries(spark, root) -> DataFrame:
-    return _catalog(spark, root).published()
+    return _catalog(spark, root).published().checkpoint(eager=True)
 
 
-def _events(spark, root) -> DataFrame:
+def _events(spark, root, entries: DataFrame | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return _decode_events(t.logs, _published_entries(spark, root))
+    return _decode_events(t.logs, entries if entries is not None else _published_entries(spark, root))
 
 
-def _calls(spark, root) -> DataFrame:
+def _calls(spark, root, entries: DataFrame | None = None) -> DataFrame:
     t = _tables(spark, root)
-    return _decode_calls(t.transactions, t.traces, _published_entries(spark, root))
+    return _decode_calls(t.transactions, t.traces, entries if entries is not None else _published_entries(spark, root))
 
 
 # --- contract selection ----------------------------------------------------------------------------
@@ -180,19 +180,23 @@ def decode_all_calls(spark, root):
 
 
 def decode_event_args(spark, root):
-    return A.decode_event_args(_events(spark, root), _published_entries(spark, root))
+    entries = _published_entries(spark, root)
+    return A.decode_event_args(_events(spark, root, entries), entries)
 
 
 def decode_call_args(spark, root):
-    return A.decode_call_args(_calls(spark, root), _published_entries(spark, root))
+    entries = _published_entries(spark, root)
+    return A.decode_call_args(_calls(spark, root, entries), entries)
 
 
 def decode_failures(spark, root):
-    return A.decode_failures(_events(spark, root), _calls(spark, root))
+    entries = _published_entries(spark, root)
+    return A.decode_failures(_events(spark, root, entries), _calls(spark, root, entries))
 
 
 def abi_coverage(spark, root):
-    return A.abi_coverage(_tables(spark, root).logs, _published_entries(spark, root), _events(spark, root))
+    entries = _published_entries(spark, root)
+    return A.abi_coverage(_tables(spark, root).logs, entries, _events(spark, root, entries))
 
 
 def unknown_event_hashes(spark, root):
@@ -214,7 +218,8 @@ def failure_reasons(spark, root):
 
 
 def _transfers(spark, root):
-    return A.fungible_transfers(_events(spark, root), _published_entries(spark, root))
+    entries = _published_entries(spark, root)
+    return A.fungible_transfers(_events(spark, root, entries), entries)
 
 
 def transfer_totals(spark, root):
@@ -226,7 +231,8 @@ def holder_balances(spark, root):
 
 
 def latest_allowances(spark, root):
-    return A.latest_allowances(_events(spark, root), _published_entries(spark, root))
+    entries = _published_entries(spark, root)
+    return A.latest_allowances(_events(spark, root, entries), entries)
 
 
 def approx_distinct_holders(spark, root):
