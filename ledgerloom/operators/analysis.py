@@ -412,3 +412,71 @@ def catalog_for_all(contracts: DataFrame) -> DataFrame:
 
 def contract_catalog(catalog: Catalog) -> DataFrame:
     return catalog.entries
+
+
+# Reference SQL (DuckDB dialect, tables registered under their own names) for the default jobs.
+CONTRACT_ACTIVITY_SQL = """
+WITH l AS (SELECT lower(address) AS address, count(*) AS n, min(block_number) AS lo, max(block_number) AS hi
+           FROM eth_logs GROUP BY 1),
+     t AS (SELECT lower(to_address) AS address, count(DISTINCT hash) AS n, min(block_number) AS lo,
+                  max(block_number) AS hi FROM eth_transactions WHERE to_address IS NOT NULL GROUP BY 1),
+     r AS (SELECT lower(to_address) AS address, count(*) AS n, min(block_number) AS lo, max(block_number) AS hi
+           FROM eth_traces WHERE to_address IS NOT NULL GROUP BY 1),
+     m AS (SELECT lower(contract_address) AS address, bool_or(abi IS NOT NULL) AS has_abi
+           FROM deployed_contract_metadata GROUP BY 1),
+     a AS (SELECT address FROM l UNION SELECT address FROM t UNION SELECT address FROM r UNION SELECT address FROM m)
+SELECT a.address, coalesce(l.n, 0) AS log_rows, coalesce(t.n, 0) AS transactions, coalesce(r.n, 0) AS trace_calls,
+       coalesce(m.has_abi, false) AS has_abi, least(l.lo, t.lo, r.lo) AS first_block,
+       greatest(l.hi, t.hi, r.hi) AS last_block
+FROM a LEFT JOIN l USING (address) LEFT JOIN t USING (address) LEFT JOIN r USING (address)
+LEFT JOIN m USING (address)
+"""
+
+TOP_CONTRACTS_BY_LOGS_SQL = """
+WITH c AS (SELECT address, count(*) AS log_rows FROM eth_logs GROUP BY 1),
+     m AS (SELECT lower(contract_address) AS address, bool_or(abi IS NOT NULL) AS has_abi
+           FROM deployed_contract_metadata GROUP BY 1),
+     r AS (SELECT row_number() OVER (ORDER BY log_rows DESC, address ASC) AS rank, address, log_rows FROM c)
+SELECT CAST(rank AS INTEGER) AS rank, r.address, log_rows, coalesce(m.has_abi, false) AS has_abi
+FROM r LEFT JOIN m ON r.address = m.address WHERE rank <= 100
+"""
+
+DUPLICATE_LOGS_SQL = """
+SELECT transaction_hash, log_index, count(*) AS copies,
+       count(DISTINCT {'a': address, 'b': block_number, 't': topics, 'd': data, 'ts': block_timestamp}) = 1
+           AS identical
+FROM eth_logs GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+FAILURE_REASONS_SQL = """
+SELECT to_address, error, count(*) AS rows, count(DISTINCT transaction_hash) AS transactions
+FROM eth_traces WHERE error IS NOT NULL GROUP BY 1, 2
+"""
+
+TRACE_ONLY_CALLS_SQL = """
+SELECT r.to_address AS address, count(*) AS calls, count(DISTINCT r.transaction_hash) AS transactions,
+       count(r.error) AS failed
+FROM eth_traces r
+WHERE r.to_address IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM eth_transactions t
+    WHERE t.hash = r.transaction_hash AND t.to_address = r.to_address AND t.input = r.input)
+GROUP BY 1
+"""
+
+TX_TRACE_RECONCILIATION_SQL = """
+WITH t AS (SELECT DISTINCT ON (hash) hash, to_address, input FROM eth_transactions),
+     h AS (SELECT hash FROM eth_transactions UNION SELECT transaction_hash FROM eth_traces),
+     j AS (SELECT h.hash, t.hash IS NOT NULL AS in_tx, r.transaction_hash IS NOT NULL AS is_trace, r.error,
+                  (r.transaction_hash IS NOT NULL AND t.hash IS NOT NULL
+                   AND r.to_address IS NOT DISTINCT FROM t.to_address
+                   AND r.input IS NOT DISTINCT FROM t.input) AS top
+           FROM h LEFT JOIN t ON h.hash = t.hash LEFT JOIN eth_traces r ON r.transaction_hash = h.hash),
+     a AS (SELECT hash, bool_or(in_tx) AS in_transactions, count(*) FILTER (WHERE is_trace) AS trace_rows,
+                  count(*) FILTER (WHERE top) AS top_level, count(error) AS failed,
+                  bool_or(top AND error IS NOT NULL) AS top_failed
+           FROM j GROUP BY 1)
+SELECT hash, in_transactions, trace_rows, CASE WHEN in_transactions THEN top_level END AS top_level, failed,
+       CASE WHEN NOT in_transactions THEN 'missing_transaction' WHEN top_level = 0 THEN 'missing_top_level'
+            WHEN top_failed THEN 'failed' ELSE 'ok' END AS status
+FROM a
+"""

@@ -96,3 +96,32 @@ def select_addresses(contracts: DataFrame, addresses: list[str]) -> DataFrame:
     """Pairs of an explicit address list (compared ignoring case)."""
     wanted = [a.strip().lower() for a in addresses if a and a.strip()]
     return distinct_contracts(contracts).filter(F.col("contract_address").isin(wanted))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their own names) for the default jobs.
+DISTINCT_CONTRACTS_SQL = """
+SELECT DISTINCT lower(contract_address) AS contract_address, abi FROM deployed_contract_metadata
+"""
+
+ACTIVE_CONTRACTS_SQL = """
+WITH counts AS (SELECT lower(address) AS a, count(*) AS n FROM eth_logs GROUP BY 1),
+     pairs AS (SELECT DISTINCT lower(contract_address) AS contract_address, abi FROM deployed_contract_metadata)
+SELECT p.contract_address, p.abi, c.n AS log_count
+FROM pairs p JOIN counts c ON p.contract_address = c.a
+WHERE c.n >= 5
+"""
+
+SELECT_CONTRACTS_SQL = """
+WITH counts AS (SELECT lower(address) AS a, count(*) AS n FROM eth_logs GROUP BY 1),
+     pairs AS (SELECT DISTINCT lower(contract_address) AS contract_address, abi FROM deployed_contract_metadata)
+SELECT p.contract_address, p.abi FROM pairs p JOIN counts c ON p.contract_address = c.a WHERE c.n >= 5
+"""
+
+CONTRACT_ALLOWLIST_SQL = """
+WITH l AS (SELECT list_text FROM address_lists
+           WHERE list_id = 1 AND list_text <> '' AND NOT starts_with(list_text, ',')),
+     items AS (SELECT DISTINCT lower(trim(unnest(string_split(list_text, ',')))) AS a FROM l)
+SELECT DISTINCT lower(m.contract_address) AS contract_address, m.abi
+FROM deployed_contract_metadata m JOIN items i ON lower(m.contract_address) = i.a
+WHERE i.a <> ''
+"""

@@ -68,3 +68,38 @@ def violation_counts(checked: DataFrame, source: str) -> DataFrame:
     return (checked.filter(F.size("reasons") > 0).select(F.explode("reasons").alias("reason"))
             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(source).alias("source"), "reason", "rows"))
+
+
+# Reference SQL (DuckDB dialect) for the rule violation counts.
+VALIDATE_CHAIN_ROWS_SQL = """
+WITH l AS (
+  SELECT 'eth_logs' AS source, unnest(list_filter([
+    CASE WHEN address IS NULL OR NOT regexp_full_match(address, '0x[0-9a-f]{40}') THEN 'bad_address' END,
+    CASE WHEN transaction_hash IS NULL OR NOT regexp_full_match(transaction_hash, '0x[0-9a-f]{64}')
+         THEN 'bad_hash' END,
+    CASE WHEN topics IS NULL OR NOT (topics = '' OR regexp_full_match(topics, '0x[0-9a-f]{64}(,0x[0-9a-f]{64}){0,3}'))
+         THEN 'bad_topics' END,
+    CASE WHEN data IS NULL OR NOT regexp_full_match(data, '0x[0-9a-f]*') OR length(data) % 2 <> 0
+         THEN 'bad_payload' END,
+    CASE WHEN block_number < 0 OR log_index < 0 THEN 'bad_position' END], lambda x: x IS NOT NULL)) AS reason
+  FROM eth_logs),
+t AS (
+  SELECT 'eth_transactions' AS source, unnest(list_filter([
+    CASE WHEN to_address IS NOT NULL AND NOT regexp_full_match(to_address, '0x[0-9a-f]{40}') THEN 'bad_address' END,
+    CASE WHEN hash IS NULL OR NOT regexp_full_match(hash, '0x[0-9a-f]{64}') THEN 'bad_hash' END,
+    CASE WHEN input IS NULL OR NOT regexp_full_match(input, '0x[0-9a-f]*') OR length(input) % 2 <> 0
+         THEN 'bad_payload' END,
+    CASE WHEN block_number < 0 OR transaction_index < 0 THEN 'bad_position' END], lambda x: x IS NOT NULL)) AS reason
+  FROM eth_transactions),
+r AS (
+  SELECT 'eth_traces' AS source, unnest(list_filter([
+    CASE WHEN to_address IS NOT NULL AND NOT regexp_full_match(to_address, '0x[0-9a-f]{40}') THEN 'bad_address' END,
+    CASE WHEN transaction_hash IS NULL OR NOT regexp_full_match(transaction_hash, '0x[0-9a-f]{64}')
+         THEN 'bad_hash' END,
+    CASE WHEN input IS NULL OR NOT regexp_full_match(input, '0x[0-9a-f]*') OR length(input) % 2 <> 0
+         THEN 'bad_payload' END,
+    CASE WHEN block_number < 0 OR transaction_index < 0 THEN 'bad_position' END], lambda x: x IS NOT NULL)) AS reason
+  FROM eth_traces)
+SELECT source, reason, count(*) AS rows FROM (SELECT * FROM l UNION ALL SELECT * FROM t UNION ALL SELECT * FROM r)
+GROUP BY 1, 2
+"""
