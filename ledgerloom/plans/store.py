@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,14 +85,32 @@ class Store:
             return (df.coalesce(1) if name in SMALL_TABLES else df), []
         if "block_range" not in df.columns:
             df = df.withColumn("block_range", block_range(block))
-        # Range partitioning balances files by block even when one contract is hot.
-        df = df.repartitionByRange("block_range", block).sortWithinPartitions(
-            "block_range", "contract_address", "selector", block)
+        # No shuffle: each task writes its rows straight into their block ranges (chain
+        # tables arrive in block order, so a task touches few ranges), sorted locally so
+        # files cluster by contract and entry for row-group skipping.
+        df = df.sortWithinPartitions("block_range", "contract_address", "selector", block)
         return df, ["block_range"]
 
+    def _reads(self, df: DataFrame, name: str) -> bool:
+        """Whether ``df`` reads any file of table ``name``."""
+        fs, jvm = self._fs()
+        target = urlparse(str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(self.path(name))))).path
+        target = target.rstrip("/") + "/"
+        return any(urlparse(str(f)).path.startswith(target) for f in df.inputFiles())
+
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the whole table with ``df`` (which may read the table itself)."""
+        """Replace the whole table with ``df``.
+
+        When ``df`` reads the table itself it is staged first, so the job
+        never overwrites files it is still reading.
+        """
         df, parts = self._layout(name, df)
+        if not self.exists(name) or not self._reads(df, name):
+            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            if parts:
+                writer = writer.partitionBy(*parts)
+            writer.parquet(self.path(name))
+            return self.read(name)
         staging, staged = self._stage(df, parts)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if parts:
