@@ -151,8 +151,10 @@ def abi_entry_rows(parsed: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def keccak_hex(signatures):
-    from ledgerloom.functions.keccak import keccak256_hex
-    return signatures.map(keccak256_hex)
+    """Event hash of each signature, hashed a whole Arrow batch at a time."""
+    import pandas as pd
+    from ledgerloom.functions.keccak import keccak256_hex_many
+    return pd.Series(keccak256_hex_many(signatures.tolist()), index=signatures.index)
 
 
 def with_selectors(entries: DataFrame) -> DataFrame:
@@ -223,25 +225,25 @@ class Catalog:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
-    from ledgerloom.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from ledgerloom.session import materialize
+    return materialize(df)
 
 
 def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
                   name_limit: int = NAME_LIMIT_BYTES, materialize: bool = True) -> Catalog:
     """Catalog of the selected (contract_address, abi) pairs.
 
-    With ``materialize`` the selected pairs, parsed ABIs and entries are
-    checkpointed once, so every derived table (gate, rejects, published
-    entries, manifest) reuses them instead of parsing and hashing again.
+    With ``materialize`` the entries are written once to the shared
+    checkpoint folder (and the small selected pairs and parsed ABIs kept in
+    memory), so every derived table (gate, rejects, published entries,
+    manifest) reuses them instead of parsing and hashing again.
     """
-    if materialize:
-        pairs = _materialize(pairs)
     parsed = parse_abis(pairs)
     if materialize:
-        parsed = _materialize(parsed)
+        # Small inputs reused by the rejects and summary: kept in memory (recomputed
+        # deterministically if an executor is lost); the entries are written out below.
+        pairs = pairs.persist()
+        parsed = parse_abis(pairs).persist()
     per_abi = with_selectors(abi_entry_rows(parsed))
     keyed = pairs.select("contract_address", F.sha2(F.col("abi"), 256).alias("abi_hash")).filter(
         F.col("abi_hash").isNotNull()).distinct()

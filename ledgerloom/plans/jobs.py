@@ -20,7 +20,7 @@ from ledgerloom.operators.quality import SOURCES, violation_counts, with_reasons
 from ledgerloom.plans import producer as P
 from ledgerloom.plans import typed
 from ledgerloom.plans.store import DECODED_CALLS, DECODED_EVENTS, Store, default_root
-from ledgerloom.session import ensure_package_on_workers
+from ledgerloom.session import ensure_package_on_workers, materialize
 from ledgerloom.sources.tables import ChainTables
 
 
@@ -38,7 +38,7 @@ def _catalog(spark, root):
 
 
 def _published_entries(spark, root) -> DataFrame:
-    return _catalog(spark, root).published().checkpoint(eager=True)
+    return materialize(_catalog(spark, root).published())
 
 
 def _events(spark, root, entries: DataFrame | None = None) -> DataFrame:

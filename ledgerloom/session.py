@@ -64,3 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
+
+
+def materialize(df):
+    """Cut lineage by writing ``df`` once as Parquet under the shared checkpoint folder.
+
+    Unlike an eager ``checkpoint()``, which computes the plan once to count it
+    and again to save it, the rows are computed a single time.
+    """
+    import uuid
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_root(spark), "ledgerloom-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -25,3 +25,12 @@ def test_known_method_ids_and_collision():
     assert ids["submit((address,uint256)[])"] == "0xcaea8c10"
     assert ids["deposit()"] == "0xd0e30db0"
     assert ids["burn(uint256)"] == ids["collate_propagate_storage(bytes16)"] == "0x42966c68"
+
+
+def test_vectorized_matches_scalar():
+    import random
+    from ledgerloom.functions.keccak import keccak256_many
+    rng = random.Random(7)
+    msgs = [bytes(rng.getrandbits(8) for _ in range(n)) for n in
+            [0, 1, 134, 135, 136, 137, 271, 272, 300] + [rng.randrange(0, 400) for _ in range(50)]]
+    assert keccak256_many(msgs) == [keccak256(m) for m in msgs]
