@@ -344,3 +344,187 @@ def stream_events(spark, root):
 def stream_calls(spark, root):
     from ledgerloom.streaming import pipelines as S
     return S.stream_calls(_tables(spark, root), _stream_store(spark, root, "calls"))
+
+
+# --- building blocks of the producer, each runnable on its own over whole tables ---------------------
+
+def scan_contracts(spark, root):
+    """Metadata addresses (lower-cased) and ABI text."""
+    from ledgerloom.sources.tables import scan_contracts as scan
+    return scan(_tables(spark, root).contracts)
+
+
+def scan_logs(spark, root):
+    from ledgerloom.sources.tables import scan_logs as scan
+    return scan(_tables(spark, root).logs)
+
+
+def scan_transactions(spark, root):
+    from ledgerloom.sources.tables import scan_transactions as scan
+    return scan(_tables(spark, root).transactions)
+
+
+def scan_traces(spark, root):
+    from ledgerloom.sources.tables import scan_traces as scan
+    return scan(_tables(spark, root).traces)
+
+
+def logs_with_abi(spark, root):
+    """Logs joined to the metadata pairs of their address (inner join; ABI by its hash)."""
+    t = _tables(spark, root)
+    pairs = C.distinct_contracts(t.contracts).select("contract_address", F.sha2("abi", 256).alias("abi_hash"))
+    return t.logs.select(F.col("address").alias("contract_address"), "block_number", "log_index",
+                         "transaction_hash").join(pairs, "contract_address")
+
+
+def limit_contracts(spark, root, limit: int = 0, min_logs: int = 5):
+    """Active pairs, at most ``limit`` of them in address order when ``limit > 0``."""
+    t = _tables(spark, root)
+    return C.limit_contracts(C.active_contracts(t.contracts, t.logs, min_logs).select("contract_address", "abi"),
+                             limit)
+
+
+def publish_decoded(spark, root):
+    """Store decoded events and calls with the published listing (the producer's write step)."""
+    return P.create_outputs(_tables(spark, root), _store(spark, root)).published
+
+
+def _default_entry(spark, root, kind: str, name: str):
+    t = _tables(spark, root)
+    entries = _published_entries(spark, root)
+    address = typed.default_token(t, entries)
+    return t, entries, address, typed.pick_entry(entries, address, kind, name)
+
+
+def match_logs(spark, root, name: str = "Transfer"):
+    """Raw logs of the default token carrying its event hash as first topic."""
+    from ledgerloom.operators.events import match_logs as match
+    t, _, address, entry = _default_entry(spark, root, "evt", name)
+    return match(t.logs, address, entry["selector"])
+
+
+def event_envelope(spark, root, name: str = "Transfer"):
+    from ledgerloom.operators.events import event_envelope as envelope
+    return envelope(match_logs(spark, root, name)).drop("topics", "data")
+
+
+def event_columns(spark, root, name: str = "Transfer"):
+    """The typed event rows, unordered."""
+    from ledgerloom.functions.hexexpr import decode_event_columns
+    from ledgerloom.operators.events import event_envelope as envelope, match_logs as match
+    t, _, address, entry = _default_entry(spark, root, "evt", name)
+    rows = decode_event_columns(envelope(match(t.logs, address, entry["selector"])), entry["args"])
+    return rows.drop("topics", "data")
+
+
+def event_order(spark, root, name: str = "Transfer"):
+    """The typed event rows in chain order with an increasing ``position``."""
+    return event_table(spark, root, name=name).withColumn("position", F.monotonically_increasing_id())
+
+
+def match_calls(spark, root, name: str = "transfer"):
+    """Transactions and traces calling the default token's function."""
+    from ledgerloom.operators.calls import match_calls as match, union_calls as union
+    t, _, address, entry = _default_entry(spark, root, "fn", name)
+    return match(union(t.transactions, t.traces), address, entry["selector"])
+
+
+def union_calls(spark, root):
+    """Both call sources in one shape."""
+    from ledgerloom.operators.calls import union_calls as union
+    t = _tables(spark, root)
+    return union(t.transactions, t.traces)
+
+
+def _catalog_candidates(spark, root):
+    from ledgerloom.operators.calls import function_entries, union_calls as union, with_selector
+    t = _tables(spark, root)
+    fns = function_entries(_published_entries(spark, root)).withColumnRenamed("contract_address", "to_address")
+    calls = with_selector(union(t.transactions, t.traces))
+    return calls.join(fns.select("to_address", "selector", "name"), ["to_address", "selector"]).withColumnRenamed(
+        "to_address", "contract_address")
+
+
+def rank_calls(spark, root):
+    """Every candidate call of a catalog function with its rank within its transaction."""
+    from ledgerloom.operators.calls import CALL_KEY, rank_calls as rank
+    return rank(_catalog_candidates(spark, root), CALL_KEY)
+
+
+def first_call_per_txn(spark, root):
+    from ledgerloom.operators.calls import CALL_KEY, first_call_per_txn as first
+    return first(_catalog_candidates(spark, root), CALL_KEY).drop("success")
+
+
+def call_success(spark, root):
+    from ledgerloom.operators.calls import CALL_KEY, first_call_per_txn as first
+    return first(_catalog_candidates(spark, root), CALL_KEY).select(
+        "contract_address", "txn_hash", "txn_block_number", "txn_index", "selector", "name", "error", "success")
+
+
+def call_columns(spark, root, name: str = "transfer"):
+    """The typed call rows of the default token's function, unordered."""
+    from ledgerloom.functions.hexexpr import decode_call_columns
+    from ledgerloom.operators.calls import first_call_per_txn as first, match_calls as match, union_calls as union
+    t, _, address, entry = _default_entry(spark, root, "fn", name)
+    calls = match(union(t.transactions, t.traces), address, entry["selector"]).withColumnRenamed(
+        "to_address", "contract_address")
+    kept = first(calls, ["contract_address", "txn_hash", "txn_block_number", "txn_index"])
+    return decode_call_columns(kept, entry["args"]).drop("error", "input")
+
+
+def call_order(spark, root, name: str = "transfer"):
+    return call_table(spark, root, name=name).withColumn("position", F.monotonically_increasing_id())
+
+
+def _arg_family(spark, root, family):
+    from ledgerloom.functions.codec import parse_type
+    entries = _published_entries(spark, root)
+    evt = A.decode_event_args(_events(spark, root, entries), entries).select(
+        F.lit("evt").alias("kind"), "contract_address", F.col("evt_block_number").alias("block_number"),
+        F.col("evt_tx_hash").alias("tx_hash"), F.col("evt_index").alias("position"), "name", "arg_pos", "arg_name",
+        "arg_type", "value")
+    fn = A.decode_call_args(_calls(spark, root, entries), entries).select(
+        F.lit("fn").alias("kind"), "contract_address", F.col("txn_block_number").alias("block_number"),
+        F.col("txn_hash").alias("tx_hash"), F.col("txn_index").alias("position"), "name", "arg_pos", "arg_name",
+        "arg_type", "value")
+    types = [r["arg_type"] for r in A.abi_arguments(entries).select("arg_type").distinct().collect()]
+    wanted = [t for t in types if family(parse_type(t))]
+    return evt.unionByName(fn).filter(F.col("arg_type").isin(wanted))
+
+
+def _elem(node):
+    return node[0] == "elem"
+
+
+def decode_static_args(spark, root):
+    """Decoded address, bool, bytesN, function and integer arguments up to 64 bits."""
+    def family(node):
+        if not _elem(node) or node[1] in ("string", "bytes"):
+            return False
+        name = node[1]
+        if name.startswith(("uint", "int")):
+            return int(name.lstrip("uint")) <= 64
+        return True
+    return _arg_family(spark, root, family)
+
+
+def decode_wide_integers(spark, root):
+    """Decoded integer arguments wider than 64 bits (exact base 10)."""
+    return _arg_family(spark, root, lambda n: _elem(n) and n[1].startswith(("uint", "int"))
+                       and int(n[1].lstrip("uint")) > 64)
+
+
+def decode_dynamic_args(spark, root):
+    """Decoded string and bytes arguments."""
+    return _arg_family(spark, root, lambda n: _elem(n) and n[1] in ("string", "bytes"))
+
+
+def decode_nested_args(spark, root):
+    """Decoded array and tuple arguments (compact JSON of element texts)."""
+    return _arg_family(spark, root, lambda n: not _elem(n))
+
+
+def stream_contracts(spark, root):
+    """Contracts published from the metadata stream (same job as publish_contract_stream)."""
+    return publish_contract_stream(spark, root)

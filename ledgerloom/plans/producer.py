@@ -48,9 +48,10 @@ def output_rows(entries: DataFrame, events: DataFrame, calls: DataFrame) -> Data
     """Published listing: each entry with the number of rows its output holds."""
     counts = (events.groupBy("contract_address", "selector").count().withColumn("kind", F.lit("evt"))
               .unionByName(calls.groupBy("contract_address", "selector").count().withColumn("kind", F.lit("fn"))))
+    # Anonymous events carry no hash topic, so their outputs hold no rows.
+    rows = F.when(F.col("anonymous"), F.lit(0)).otherwise(F.coalesce(F.col("count"), F.lit(0)))
     return (entries.join(counts, ["contract_address", "kind", "selector"], "left")
-            .select("view_name", "contract_address", "kind", "name", "selector",
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("rows")))
+            .select("view_name", "contract_address", "kind", "name", "selector", rows.cast("long").alias("rows")))
 
 
 def summarize(catalog: Catalog, published_rows: DataFrame | None) -> DataFrame:
