@@ -113,3 +113,33 @@ def create_dry_run(tables: ChainTables, opts: RunOptions | None = None) -> DataF
     """The run summary a producer run would report, writing nothing."""
     opts = opts or RunOptions()
     return summarize(plan_catalog(tables, opts), None).select(*SUMMARY_COLUMNS)
+
+
+EVENT_HEAD = ["contract_address", "evt_block_number", "evt_tx_hash", "evt_index"]
+CALL_HEAD = ["contract_address", "txn_block_number", "txn_hash", "txn_index", "success"]
+
+
+def register_output_views(store: Store, view_names: list[str]) -> list[str]:
+    """Register temporary views for requested published outputs.
+
+    Each view reads the stored decoded table filtered to its entry (pruned by
+    row-group statistics, since files are sorted by contract and selector) and
+    exposes one ``inp_*`` column per argument, in chain order, like
+    ``event_table`` and ``call_table``.  Only the requested entries are looked
+    up on the driver.  Returns the names registered.
+    """
+    spark = store.spark
+    wanted = [n.lower() for n in view_names]
+    entries = (store.read(CATALOG).filter(F.lower("view_name").isin(wanted))
+               .select("view_name", "kind", "contract_address", "selector", "args").collect())
+    events, calls = store.read(DECODED_EVENTS), store.read(DECODED_CALLS)
+    done = []
+    for e in entries:
+        source, head = (events, EVENT_HEAD) if e["kind"] == "evt" else (calls, CALL_HEAD)
+        cols = [F.element_at("args", a["column"][4:]).alias(a["column"]) for a in e["args"]]
+        view = (source.filter((F.col("contract_address") == e["contract_address"])
+                              & (F.col("selector") == e["selector"]))
+                .select(*head, *cols).orderBy(head[1], head[3]))
+        view.createOrReplaceTempView(e["view_name"])
+        done.append(e["view_name"])
+    return done

@@ -66,3 +66,19 @@ def test_retire_removes_only_managed_outputs(spark, data_dir, tmp_path):
     kept = {(r["contract_address"], r["selector"]) for r in store.read(PUBLISHED).collect()}
     rows = {(r["contract_address"], r["selector"]) for r in store.read(DECODED_EVENTS).collect()}
     assert rows <= kept
+
+
+def test_output_views_match_typed_view(spark, data_dir, tmp_path):
+    from ledgerloom.plans import jobs
+    from ledgerloom.plans.producer import register_output_views
+    root = f"{data_dir}/sf0.001"
+    tables = ChainTables(spark, root)
+    store = Store(spark, str(tmp_path / "ws"))
+    published = create_outputs(tables, store).published.collect()
+    typed = jobs.event_table(spark, root)
+    address = typed.first()["contract_address"]
+    name = f"core_{address}_evt_Transfer"
+    assert register_output_views(store, [name.upper()]) == [name]
+    got = sorted(map(tuple, spark.sql(f"SELECT * FROM `{name}`").collect()))
+    assert got == sorted(map(tuple, typed.collect()))
+    assert any(p["view_name"] == name for p in published)
