@@ -3,9 +3,10 @@
 When the entry is fixed at planning time (a typed view of one event or
 function), every argument becomes a Column over the hex payload, so the
 decode runs inside the JVM and pushes nothing through Python.  Elementary
-types (address, bool, bytesN, function, intN, uintN) and ``string`` /
-``bytes`` are expressed here.  A layout with arrays or tuples falls back to
-the Arrow-batched codec for that entry.
+types (address, bool, bytesN, function, intN, uintN), ``string`` /
+``bytes`` and one-level arrays of static elementary types are expressed
+here.  A layout with tuples or nested arrays falls back to the Arrow-batched
+codec for that entry.
 
 Exact integers: values below 2^64 use ``conv``; below 2^120 a
 ``decimal(38,0)`` product; wider values fold eight 32-bit chunks into nine
@@ -28,13 +29,24 @@ _FS = "f" * 64
 _BASE = 10 ** 9
 
 
+def _static_elem(node) -> bool:
+    return node[0] == "elem" and node[1] not in ("string", "bytes")
+
+
 def supported(args: list[dict]) -> bool:
-    """Whether every argument of the layout has an expression decoder here."""
+    """Whether every argument of the layout has an expression decoder here.
+
+    Elementary types, ``string``/``bytes`` and one-level arrays of static
+    elementary types are; indexed arguments of any type are (a static one is
+    read from its topic, any other is the topic itself).
+    """
     for a in args:
         node = parse_type(a["type"])
-        if node[0] != "elem":
-            if not a.get("indexed"):
-                return False
+        if a.get("indexed") or node[0] == "elem":
+            continue
+        if node[0] == "array" and _static_elem(node[1]):
+            continue
+        return False
     return True
 
 
@@ -138,7 +150,9 @@ class _Payload:
         w = self.word(pos)
         small = F.substring(w, 1, 48) == _zeros(48)
         value = F.conv(F.substring(w, 49, 16), 16, 10).try_cast("decimal(20,0)")
-        fits_long = small & (value <= F.lit((1 << 62)).cast("decimal(20,0)"))
+        # Any offset or length beyond 2^40 bytes cannot fit a payload; capping keeps the
+        # bounds arithmetic below far from long overflow.
+        fits_long = small & (value <= F.lit((1 << 40)).cast("decimal(20,0)"))
         return self.fits(pos) & fits_long, F.when(fits_long, value.cast("long"))
 
     def dynamic(self, head: int, type_name: str) -> tuple[Column, Column]:
@@ -152,17 +166,38 @@ class _Payload:
         return ok & F.coalesce(F.is_valid_utf8(text), F.lit(False)), text
 
 
+def _array(payload: _Payload, elem: str, start: Column, n: Column) -> tuple[Column, Column]:
+    """``n`` consecutive words of type ``elem`` from byte ``start`` as a JSON array of texts."""
+    fits = F.coalesce((n >= 0) & payload.fits(start, n * 32), F.lit(False))
+    idx = F.when(n > 0, F.sequence(F.lit(0).cast("long"), (n - 1).cast("long"))).otherwise(
+        F.array().cast("array<bigint>"))
+    ok = F.when(fits, F.forall(idx, lambda j: static_value(elem, payload.word(start + j * 32))[0])).otherwise(
+        F.lit(False))
+    value = F.to_json(F.transform(idx, lambda j: static_value(elem, payload.word(start + j * 32))[1]))
+    return ok, value
+
+
 def _decode_plain(payload: _Payload, args: list[dict]) -> list[tuple[Column, Column]]:
     out = []
     head = 0
     for a in args:
-        name = parse_type(a["type"])[1]
-        if name in ("string", "bytes"):
-            out.append(payload.dynamic(head, name))
+        node = parse_type(a["type"])
+        if node[0] == "array":
+            elem, length = node[1][1], node[2]
+            if length is None:
+                ok_off, off = payload.uint_at(head)
+                ok_len, n = payload.uint_at(off)
+                ok, value = _array(payload, elem, off + 32, n)
+                out.append((ok_off & payload.fits(off) & ok_len & ok, value))
+            else:
+                ok, value = _array(payload, elem, F.lit(head).cast("long"), F.lit(length).cast("long"))
+                out.append((ok, value))
+        elif node[1] in ("string", "bytes"):
+            out.append(payload.dynamic(head, node[1]))
         else:
-            ok, value = static_value(name, payload.word(head))
+            ok, value = static_value(node[1], payload.word(head))
             out.append((payload.fits(head) & ok, value))
-        head += head_size(parse_type(a["type"]))
+        head += head_size(node)
     return out
 
 

@@ -19,6 +19,8 @@ ARGS = [
     {"column": "inp_note", "type": "string", "indexed": False},
     {"column": "inp_blob", "type": "bytes", "indexed": False},
     {"column": "inp_mid", "type": "uint128", "indexed": True},
+    {"column": "inp_ids", "type": "uint256[]", "indexed": False},
+    {"column": "inp_pair", "type": "address[2]", "indexed": False},
 ]
 
 
@@ -48,7 +50,9 @@ def _rows(seed=3, n=300):
                   rng.choice([0, 2 ** 64, 2 ** 256 - 1, rng.getrandbits(rng.randint(1, 256))]),
                   bytes(rng.getrandbits(8) for _ in range(4)),
                   rng.choice(["", "héllo", " spaced\nline ", "x" * 300]),
-                  bytes(rng.getrandbits(8) for _ in range(rng.randrange(0, 70)))]
+                  bytes(rng.getrandbits(8) for _ in range(rng.randrange(0, 70))),
+                  [rng.getrandbits(rng.randint(1, 256)) for _ in range(rng.randrange(0, 4))],
+                  [rng.getrandbits(160), rng.getrandbits(160)]]
         data = "0x" + encode([a["type"] for a in plain], values).hex()
         if i % 3 == 0:
             data = _corrupt(rng, data)
@@ -98,3 +102,15 @@ def test_typed_view_has_no_python(spark, data_dir):
     plan = jobs.event_table(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "MapInArrow" not in plan and "PythonUDF" not in plan
     assert F is not None
+
+
+def test_absurd_lengths_fail_cleanly(spark):
+    def w(n):
+        return format(n, "064x")
+    # Made-up payloads with huge array lengths and offsets.
+    rows = [(0, "0x" + w(32) + w(2 ** 61)), (1, "0x" + w(32) + w(2 ** 255)), (2, "0x" + w(2 ** 62) + w(1)),
+            (3, "0x" + w(32) + w(1) + w(7))]
+    args = [{"column": "inp_ids", "type": "uint256[]", "indexed": False}]
+    df = spark.createDataFrame([(i, "0x12345678" + p[2:]) for i, p in rows], "id int, input string")
+    got = {r["id"]: r["inp_ids"] for r in decode_call_columns(df, args).collect()}
+    assert got == {0: None, 1: None, 2: None, 3: '["7"]'}
