@@ -119,6 +119,17 @@ class Store:
         self._drop_staging(staging)
         return self.read(name)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows without touching stored files (callers guarantee the rows are new)."""
+        if not self.exists(name):
+            self.overwrite(name, df)
+            return
+        df, parts = self._layout(name, df)
+        writer = df.write.mode("append")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.parquet(self.path(name))
+
     def replace_ranges(self, name: str, df: DataFrame) -> DataFrame:
         """Replace exactly the block ranges present in ``df``; other ranges stay as they are."""
         if not self.exists(name):

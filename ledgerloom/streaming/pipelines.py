@@ -2,17 +2,17 @@
 
 * ``publish_contract_stream``: metadata arrives in micro-batches; every
   batch recomputes the outputs of the addresses it touches (selection,
-  catalog, clash resolution and decoded history are all per address) and
-  merges them into the stored tables.  A replayed batch rewrites the same
-  rows, so it changes nothing.
+  catalog, clash resolution and decoded history are all per address).
+  New addresses are appended; known ones are merged, replacing their rows.
+  A replayed batch therefore changes nothing.
 * ``stream_events``: a stateless stream-static join of arriving logs to the
   catalog, decoded in Arrow batches and appended by the file sink, whose
   commit log makes the output exactly once.
 * ``stream_calls``: arriving transactions and traces are stored as raw
-  candidates (one partition per batch, so a replay overwrites itself) and
-  the calls of every transaction a batch touches are reconciled again from
-  all candidates seen so far, so a late failed trace still flips
-  ``success``.
+  candidates (one partition per batch, so a replay overwrites itself).
+  New transactions are appended; a transaction seen before is reconciled
+  again from all its candidates and merged, so a late failed trace still
+  flips ``success``.
 """
 
 from __future__ import annotations
@@ -54,8 +54,18 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- contracts -------------------------------------------------------------------------------------
 
+CLAIMED = "claimed_addresses"
+
+
 def publish_contract_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int,
                            opts: RunOptions) -> None:
+    """Apply one metadata batch.
+
+    Addresses never claimed before get their decoded history appended; the
+    claim is recorded first, so a replay after a partial append takes the
+    merge path, which replaces their rows, and cannot duplicate them.
+    Addresses claimed earlier (a new ABI for a known contract) are merged.
+    """
     if batch.isEmpty():
         return
     spark = tables.spark
@@ -63,8 +73,14 @@ def publish_contract_batch(tables: ChainTables, store: Store, batch: DataFrame,
     seen_path = store.path("metadata_seen")
     (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("epoch").parquet(seen_path))
-    touched = rows.select("contract_address").distinct()
-    touched = store.overwrite("_touched", touched)
+    touched = store.overwrite("_touched", rows.select("contract_address").distinct())
+    if store.exists(CLAIMED):
+        known = store.overwrite("_known", touched.join(store.read(CLAIMED), "contract_address", "left_semi"))
+        store.overwrite(CLAIMED, store.read(CLAIMED).unionByName(touched).distinct())
+    else:
+        known = store.overwrite("_known", touched.limit(0))
+        store.overwrite(CLAIMED, touched)
+    fresh = touched.join(known, "contract_address", "left_anti")
     seen = spark.read.parquet(seen_path).drop("epoch").join(touched, "contract_address", "left_semi")
     pairs = active_contracts(seen, tables.logs, opts.min_logs).select("contract_address", "abi")
     catalog = build_catalog(pairs, opts.namespace, opts.name_limit)
@@ -73,10 +89,14 @@ def publish_contract_batch(tables: ChainTables, store: Store, batch: DataFrame,
     tx = tables.transactions.join(touched.withColumnRenamed("contract_address", "to_address"), "to_address",
                                   "left_semi")
     tr = tables.traces.join(touched.withColumnRenamed("contract_address", "to_address"), "to_address", "left_semi")
-    events = store.merge(DECODED_EVENTS, decode_all_events(logs, entries), remove_keys=touched)
-    calls = store.merge(DECODED_CALLS, decode_all_calls(tx, tr, entries), remove_keys=touched)
-    mine_events = events.join(touched, "contract_address", "left_semi")
-    mine_calls = calls.join(touched, "contract_address", "left_semi")
+    for name, decoded in ((DECODED_EVENTS, decode_all_events(logs, entries)),
+                          (DECODED_CALLS, decode_all_calls(tx, tr, entries))):
+        decoded = store.overwrite(f"_batch_{name}", decoded).drop("block_range")
+        store.append(name, decoded.join(fresh, "contract_address", "left_semi"))
+        if not known.isEmpty():
+            store.merge(name, decoded.join(known, "contract_address", "left_semi"), remove_keys=known)
+    mine_events = store.read(f"_batch_{DECODED_EVENTS}")
+    mine_calls = store.read(f"_batch_{DECODED_CALLS}")
     for name, new in ((CATALOG, entries), (REJECTS, catalog.rejects()),
                       (PUBLISHED, output_rows(entries, mine_events, mine_calls))):
         if store.exists(name):
@@ -121,6 +141,14 @@ RAW_CALLS = "raw_calls"
 
 
 def calls_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int) -> None:
+    """Apply one batch of transactions and traces.
+
+    Candidates are stored per (block range, batch), so a replay overwrites
+    its own partition.  Transactions seen for the first time, with no stored
+    decoded rows, are appended; any other touched transaction (a late trace,
+    or a replayed batch) is reconciled again from all its candidates and
+    merged, replacing its earlier rows.
+    """
     if batch.isEmpty():
         return
     spark = tables.spark
@@ -131,16 +159,26 @@ def calls_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int)
     (cand.withColumn("block_range", block_range("txn_block_number")).withColumn("epoch", F.lit(epoch))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("block_range", "epoch").parquet(raw_path))
+    key = ["block_range", "txn_hash", "txn_block_number"]
     touched = store.overwrite("_touched_txns", cand.select("txn_hash", "txn_block_number").distinct().withColumn(
         "block_range", block_range("txn_block_number")))
-    raw = spark.read.parquet(raw_path).join(touched, ["block_range", "txn_hash", "txn_block_number"], "left_semi")
+    raw = spark.read.parquet(raw_path).join(touched, key, "left_semi")
+    # Earlier candidates or stored rows mean the transaction was applied before: merge it.
+    earlier = raw.filter(F.col("epoch") != epoch).select(*key)
+    if store.exists(DECODED_CALLS):
+        earlier = earlier.unionByName(store.read(DECODED_CALLS).join(touched, key, "left_semi").select(*key))
+    known = store.overwrite("_known_txns", earlier.distinct())
     matched = raw.drop("block_range", "epoch").join(fns, ["to_address", "selector"]).withColumnRenamed(
         "to_address", "contract_address")
     kept = first_call_per_txn(matched, ["contract_address", "txn_hash", "txn_block_number", "txn_index", "selector"])
     rows = kept.select("contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name",
                        "selector", "layout", F.col("input").alias("payload"))
-    decoded = decode_rows(rows, "fn").select(*CALL_COLUMNS)
-    store.merge(DECODED_CALLS, decoded, remove_keys=touched.select("txn_hash", "txn_block_number"))
+    decoded = store.overwrite("_batch_calls", decode_rows(rows, "fn").select(*CALL_COLUMNS)).withColumn(
+        "block_range", block_range("txn_block_number"))
+    store.append(DECODED_CALLS, decoded.join(known, key, "left_anti").drop("block_range"))
+    if not known.isEmpty():
+        store.merge(DECODED_CALLS, decoded.join(known, key, "left_semi").drop("block_range"),
+                    remove_keys=known.select("txn_hash", "txn_block_number"))
 
 
 def stream_calls(tables: ChainTables, store: Store, opts: RunOptions | None = None,

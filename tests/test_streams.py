@@ -28,3 +28,36 @@ def test_contract_stream_equals_producer(spark, data_dir, scratch_root):
     streamed = jobs.publish_contract_stream(spark, root)
     batch = jobs.create_outputs(spark, root)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_batches_in_any_split_and_replays(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.plans.producer import RunOptions, create_outputs
+    from ledgerloom.plans.store import CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, Store
+    from ledgerloom.sources.tables import ChainTables, scan_traces, scan_transactions
+    from ledgerloom.streaming.pipelines import calls_batch, publish_contract_batch
+
+    root = f"{data_dir}/odd"
+    tables = ChainTables(spark, root)
+    batch_store = Store(spark, str(tmp_path / "batch"))
+    create_outputs(tables, batch_store)
+
+    stream = Store(spark, str(tmp_path / "contracts"))
+    first, second = tables.contracts.randomSplit([0.5, 0.5], seed=3)
+    for epoch, part in enumerate([first, second, second, first.limit(0), first]):
+        publish_contract_batch(tables, stream, part, epoch, RunOptions())
+    for name in (PUBLISHED, DECODED_EVENTS, DECODED_CALLS):
+        want = batch_store.read(name).drop("block_range")
+        assert _rows(stream.read(name).select(*want.columns)) == _rows(want)
+
+    calls = Store(spark, str(tmp_path / "calls"))
+    calls.overwrite(CATALOG, batch_store.read(CATALOG))
+    tx_a, tx_b = scan_transactions(tables.transactions).randomSplit([0.5, 0.5], seed=5)
+    tr_a, tr_b = scan_traces(tables.traces).randomSplit([0.5, 0.5], seed=7)
+    # Traces often arrive after their transactions; failed ones must still flip success.
+    for epoch, part in enumerate([tx_a, tr_a.unionByName(tx_b), tr_b, tr_b]):
+        calls_batch(tables, calls, part, epoch)
+    want = batch_store.read(DECODED_CALLS).drop("block_range")
+    assert _rows(calls.read(DECODED_CALLS).select(*want.columns)) == _rows(want)
+    assert F is not None
