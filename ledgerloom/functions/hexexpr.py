@@ -138,7 +138,7 @@ class _Payload:
 
     def word(self, pos: Column | int) -> Column:
         pos = F.lit(pos) if isinstance(pos, int) else pos
-        return F.substring(self.hex, 1, 1 << 30).substr(pos * 2 + 1, F.lit(64))
+        return self.hex.substr(pos * 2 + 1, F.lit(64))
 
     def fits(self, pos: Column | int, size: Column | int = 32) -> Column:
         pos = F.lit(pos) if isinstance(pos, int) else pos
@@ -158,7 +158,7 @@ class _Payload:
     def dynamic(self, head: int, type_name: str) -> tuple[Column, Column]:
         ok_off, off = self.uint_at(head)
         ok_len, n = self.uint_at(off)
-        body = F.substring(self.hex, 1, 1 << 30).substr((off + 32) * 2 + 1, n * 2)
+        body = self.hex.substr((off + 32) * 2 + 1, n * 2)
         ok = ok_off & self.fits(off) & ok_len & self.fits(off + 32, n)
         if type_name == "bytes":
             return ok, F.concat(F.lit("0x"), body)

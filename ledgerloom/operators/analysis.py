@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.bignum import exact_total, limb_sums
-from ledgerloom.operators.catalog import Catalog
 from ledgerloom.operators.contracts import distinct_contracts, list_items
 from ledgerloom.operators.events import topic0
 
@@ -404,16 +403,6 @@ def listing_sync_diff(listing: DataFrame, planned: DataFrame, schema: str = "ETH
                     .when(F.col("planned").isNull(), "retire").otherwise("keep").alias("action"))
 
 
-def catalog_for_all(contracts: DataFrame) -> DataFrame:
-    """Entries of every distinct metadata pair, selected or not."""
-    from ledgerloom.operators.catalog import build_catalog
-    return build_catalog(distinct_contracts(contracts)).entries
-
-
-def contract_catalog(catalog: Catalog) -> DataFrame:
-    return catalog.entries
-
-
 # Reference SQL (DuckDB dialect, tables registered under their own names) for the default jobs.
 CONTRACT_ACTIVITY_SQL = """
 WITH l AS (SELECT lower(address) AS address, count(*) AS n, min(block_number) AS lo, max(block_number) AS hi
