@@ -34,9 +34,14 @@ def match_calls(calls: DataFrame, address: str, selector: str) -> DataFrame:
 
 
 def rank_calls(calls: DataFrame, key: list[str]) -> DataFrame:
-    """``row_num`` per key, failures first (errors ascending, nulls last), then input."""
+    """``row_num`` per key, failures first (errors ascending, nulls last), then input.
+
+    Candidates are hash-partitioned by transaction first.  The window could
+    otherwise inherit the catalog join's partitioning on (contract,
+    selector), which puts every call of a hot token function in one task.
+    """
     w = Window.partitionBy(*key).orderBy(F.asc_nulls_last("error"), F.asc("input"))
-    return calls.withColumn("row_num", F.row_number().over(w))
+    return calls.repartition("txn_hash").withColumn("row_num", F.row_number().over(w))
 
 
 def first_call_per_txn(calls: DataFrame, key: list[str]) -> DataFrame:
