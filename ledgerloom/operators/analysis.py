@@ -469,3 +469,26 @@ SELECT hash, in_transactions, trace_rows, CASE WHEN in_transactions THEN top_lev
             WHEN top_failed THEN 'failed' ELSE 'ok' END AS status
 FROM a
 """
+
+
+def event_counts_by_day(logs: DataFrame, entries: DataFrame) -> DataFrame:
+    """Matched logs per published event and UTC day, without decoding payloads.
+
+    Only the address, first topic and timestamp are read; the catalog side is
+    small and partial aggregation runs before the shuffle.
+    """
+    from ledgerloom.operators.events import event_entries
+    ents = event_entries(entries).select(F.col("contract_address").alias("address"), "selector", "name")
+    rows = logs.select("address", topic0().alias("selector"), "block_timestamp").join(ents, ["address", "selector"])
+    # Days are UTC whatever the session time zone: whole days since the epoch.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("block_timestamp") / 86400).cast("int"))
+    return rows.groupBy(F.col("address").alias("contract_address"), "name", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("logs"))
+
+
+def call_success_by_selector(calls: DataFrame) -> DataFrame:
+    """Reconciled calls per 4-byte selector across all published contracts."""
+    return (calls.groupBy("selector")
+            .agg(F.countDistinct("contract_address").alias("contracts"), F.count(F.lit(1)).alias("calls"),
+                 F.count_if(~F.col("success")).alias("failures"))
+            .withColumn("failure_rate", (F.col("failures") / F.col("calls")).cast("double")))

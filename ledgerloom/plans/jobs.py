@@ -528,3 +528,15 @@ def decode_nested_args(spark, root):
 def stream_contracts(spark, root):
     """Contracts published from the metadata stream (same job as publish_contract_stream)."""
     return publish_contract_stream(spark, root)
+
+
+# --- activity over time and across contracts ------------------------------------------------------------
+
+def event_counts_by_day(spark, root):
+    """Matched logs per published event and UTC day."""
+    return A.event_counts_by_day(_tables(spark, root).logs, _published_entries(spark, root))
+
+
+def call_success_by_selector(spark, root):
+    """Calls, failures and failure rate per selector across published contracts."""
+    return A.call_success_by_selector(_calls(spark, root))
