@@ -540,3 +540,9 @@ def event_counts_by_day(spark, root):
 def call_success_by_selector(spark, root):
     """Calls, failures and failure rate per selector across published contracts."""
     return A.call_success_by_selector(_calls(spark, root))
+
+
+def refresh_block_range(spark, root, lo: int, hi: int):
+    """Decode blocks ``lo..hi`` again and replace exactly that range in the dataset's stored tables."""
+    from ledgerloom.plans import maintenance as M
+    return M.refresh_block_range(_tables(spark, root), _store(spark, root), lo, hi)
