@@ -31,6 +31,17 @@ CATALOG = "catalog"
 SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY}
 BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number"}
 
+# Declared schemas of the decoded tables: a table whose every range is empty has no
+# data files to infer a schema from, yet must still read as an empty table.
+_ARGS = "map<string,string>"
+SCHEMAS = {
+    DECODED_EVENTS: (f"contract_address string, evt_block_number bigint, evt_tx_hash string, evt_index bigint, "
+                     f"name string, selector string, args {_ARGS}, decode_error string, block_range bigint"),
+    DECODED_CALLS: (f"contract_address string, txn_block_number bigint, txn_hash string, txn_index bigint, "
+                    f"success boolean, name string, selector string, args {_ARGS}, decode_error string, "
+                    f"block_range bigint"),
+}
+
 
 def block_range(col: str) -> F.Column:
     return (F.floor(F.col(col) / BLOCK_RANGE) * BLOCK_RANGE).cast("long")
@@ -64,15 +75,21 @@ class Store:
         return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_SUCCESS"))))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(self.path(name))
 
-    def _stage(self, df: DataFrame, partition_by: list[str]) -> tuple[str, DataFrame]:
+    def _stage(self, df: DataFrame, partition_by: list[str], name: str | None = None) -> tuple[str, DataFrame]:
         staging = os.path.join(self.root, "_staging", uuid.uuid4().hex)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(staging)
-        return staging, self.spark.read.parquet(staging)
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return staging, reader.parquet(staging)
 
     def _drop_staging(self, staging: str) -> None:
         fs, jvm = self._fs()
@@ -111,7 +128,7 @@ class Store:
                 writer = writer.partitionBy(*parts)
             writer.parquet(self.path(name))
             return self.read(name)
-        staging, staged = self._stage(df, parts)
+        staging, staged = self._stage(df, parts, name)
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -135,7 +152,7 @@ class Store:
         if not self.exists(name):
             return self.overwrite(name, df)
         df, parts = self._layout(name, df)
-        staging, staged = self._stage(df, parts)
+        staging, staged = self._stage(df, parts, name)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.path(name)))
         self._drop_staging(staging)
@@ -174,7 +191,7 @@ class Store:
             kept = kept.join(remove_keys, remove_keys.columns, "left_anti")
         merged = kept if new_rows is None else kept.unionByName(new_rows)
         df, parts = self._layout(name, merged)
-        staging, staged = self._stage(df, parts)
+        staging, staged = self._stage(df, parts, name)
         # Touched ranges are bounded by the number of block ranges, not by rows.
         emptied = [r["block_range"] for r in touched.join(staged.select("block_range").distinct(), "block_range",
                                                           "left_anti").collect()]
