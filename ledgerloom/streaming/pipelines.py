@@ -29,6 +29,7 @@ from ledgerloom.operators.decode import decode_rows
 from ledgerloom.operators.events import decode_all_events
 from ledgerloom.operators.calls import decode_all_calls
 from ledgerloom.plans.producer import PUBLISHED_COLUMNS, RunOptions, output_rows, plan_catalog
+from ledgerloom.plans.store import SCHEMAS as STORE_SCHEMAS
 from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, REJECTS, Store,
                                     block_range)
 from ledgerloom.sources.tables import (CONTRACTS, LOGS, SCHEMAS, TRACES, TRANSACTIONS, ChainTables, scan_traces,
@@ -132,7 +133,7 @@ def stream_events(tables: ChainTables, store: Store, opts: RunOptions | None = N
     out = store.path(DECODED_EVENTS)
     writer = decoded.writeStream.format("parquet").partitionBy("block_range").option("path", out)
     _run(writer, store.path("_checkpoints/stream_events"))
-    return tables.spark.read.parquet(out).drop("block_range")
+    return tables.spark.read.schema(STORE_SCHEMAS[DECODED_EVENTS]).parquet(out).drop("block_range")
 
 
 # --- calls -----------------------------------------------------------------------------------------
@@ -155,6 +156,10 @@ def calls_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int)
     entries = store.read(CATALOG)
     fns = function_entries(entries).withColumnRenamed("contract_address", "to_address")
     cand = with_selector(batch).join(fns.select("to_address", "selector"), ["to_address", "selector"], "left_semi")
+    cand = store.overwrite("_batch_candidates", cand)
+    if cand.isEmpty():
+        # Nothing in this batch calls a catalog function: no stored row changes.
+        return
     raw_path = store.path(RAW_CALLS)
     (cand.withColumn("block_range", block_range("txn_block_number")).withColumn("epoch", F.lit(epoch))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -61,3 +61,18 @@ def test_batches_in_any_split_and_replays(spark, data_dir, tmp_path):
     want = batch_store.read(DECODED_CALLS).drop("block_range")
     assert _rows(calls.read(DECODED_CALLS).select(*want.columns)) == _rows(want)
     assert F is not None
+
+
+def test_batch_without_catalog_calls_changes_nothing(spark, data_dir, tmp_path):
+    from ledgerloom.plans.producer import RunOptions, plan_catalog
+    from ledgerloom.plans.store import CATALOG, DECODED_CALLS, Store
+    from ledgerloom.sources.tables import ChainTables, scan_transactions
+    from ledgerloom.streaming.pipelines import calls_batch
+
+    tables = ChainTables(spark, f"{data_dir}/sf0.001")
+    store = Store(spark, str(tmp_path / "calls"))
+    store.overwrite(CATALOG, plan_catalog(tables, RunOptions()).published())
+    # A batch of plain value transfers only, which call no function.
+    plain = scan_transactions(tables.transactions).filter("input = '0x'")
+    calls_batch(tables, store, plain, 0)
+    assert not store.exists(DECODED_CALLS)
