@@ -82,3 +82,23 @@ def test_output_views_match_typed_view(spark, data_dir, tmp_path):
     got = sorted(map(tuple, spark.sql(f"SELECT * FROM `{name}`").collect()))
     assert got == sorted(map(tuple, typed.collect()))
     assert any(p["view_name"] == name for p in published)
+
+
+def test_backfill_touches_only_its_contract(spark, data_dir, tmp_path):
+    tables = ChainTables(spark, f"{data_dir}/sf0.01")
+    store = Store(spark, str(tmp_path / "ws"))
+    create_outputs(tables, store)
+    address = M.busiest_address(tables.logs)
+    others = F.col("contract_address") != address
+    before = {n: sorted(map(str, store.read(n).filter(others).collect())) for n in (DECODED_EVENTS, DECODED_CALLS)}
+    mine = {n: sorted(map(str, store.read(n).filter(~others).collect())) for n in (DECODED_EVENTS, DECODED_CALLS)}
+    first = sorted(map(str, M.backfill_contract(tables, store, address.upper().replace("0X", "0x")).collect()))
+    second = sorted(map(str, M.backfill_contract(tables, store, address).collect()))
+    assert first == second
+    for n in (DECODED_EVENTS, DECODED_CALLS):
+        assert sorted(map(str, store.read(n).filter(others).collect())) == before[n]
+        # The busiest contract was already selected by the producer: its rows come back identical.
+        assert sorted(map(str, store.read(n).filter(~others).collect())) == mine[n]
+    listing = store.read(PUBLISHED)
+    assert listing.filter(~others).count() == len(first)
+    assert listing.select("view_name").distinct().count() == listing.count()
