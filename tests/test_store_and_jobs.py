@@ -102,3 +102,18 @@ def test_backfill_touches_only_its_contract(spark, data_dir, tmp_path):
     listing = store.read(PUBLISHED)
     assert listing.filter(~others).count() == len(first)
     assert listing.select("view_name").distinct().count() == listing.count()
+
+
+def test_typed_outputs_read_like_the_typed_view(spark, data_dir, tmp_path):
+    from ledgerloom.plans import jobs
+    root = f"{data_dir}/sf0.001"
+    tables = ChainTables(spark, root)
+    store = Store(spark, str(tmp_path / "ws"))
+    create_outputs(tables, store)
+    listing = {r["view_name"]: r for r in M.materialize_typed_outputs(store).collect()}
+    view = jobs.event_table(spark, root)
+    name = f"core_{view.first()['contract_address']}_evt_Transfer"
+    got = M.read_typed_output(spark, listing[name])
+    assert got.columns == view.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, view.collect()))
+    assert listing[name]["rows"] == view.count()
