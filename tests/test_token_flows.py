@@ -84,3 +84,16 @@ def test_typed_view_equals_bulk_rows(spark, data_dir):
     got = sorted((r["evt_tx_hash"], r["evt_index"], r["inp_from"], r["inp_to"], r["inp_value"])
                  for r in typed.collect())
     assert got == want
+
+
+def test_typed_call_view_equals_bulk_rows(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    typed = jobs.call_table(spark, root)
+    address = typed.first()["contract_address"]
+    bulk = jobs._calls(spark, root).filter((F.col("contract_address") == address) & (F.col("name") == "transfer"))
+    want = sorted((r["txn_hash"], r["txn_block_number"], r["txn_index"], r["success"],
+                   *((r["args"]["to"], r["args"]["amount"]) if r["args"] is not None else (None, None)))
+                  for r in bulk.collect())
+    got = sorted((r["txn_hash"], r["txn_block_number"], r["txn_index"], r["success"], r["inp_to"], r["inp_amount"])
+                 for r in typed.collect())
+    assert got == want
