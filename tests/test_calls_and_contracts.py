@@ -71,3 +71,13 @@ def test_activity_threshold_and_lists(spark):
     assert [r["contract_address"] for r in chosen] == [a5]  # unusable list: activity rule applies
     assert select_contracts(meta, logs, lists, 1, 99, 1).count() == 1  # list bypasses threshold
     assert F is not None
+
+
+def test_limit_keeps_first_pairs_in_address_order(spark):
+    from ledgerloom.operators.contracts import limit_contracts
+    pairs = spark.createDataFrame([("0x" + c * 40, "[]") for c in "bac"] +
+                                  [("0x" + "a" * 40, '[{"type":"event","name":"E","inputs":[]}]')],
+                                  "contract_address string, abi string")
+    got = [(r["contract_address"], r["abi"]) for r in limit_contracts(pairs, 2).collect()]
+    assert got == [("0x" + "a" * 40, "[]"), ("0x" + "a" * 40, '[{"type":"event","name":"E","inputs":[]}]')]
+    assert limit_contracts(pairs, 0).count() == 4
