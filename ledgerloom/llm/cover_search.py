@@ -191,7 +191,8 @@ def greatest_products(vectors: DataFrame, is_query: Column, k: int = TOP) -> Dat
         if not len(q) or not len(d):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         return search(q["vec_id"].to_numpy(), _matrix(q["v"], width), d["vec_id"].to_numpy(), _matrix(d["v"], width), k)
-    found = mine.groupBy(*key).cogroup(theirs.groupBy(*key)).applyInPandas(run, PAIRS)
+    mine, theirs = (rows.repartition(len(pairs), *key).groupBy(*key) for rows in (mine, theirs))
+    found = mine.cogroup(theirs).applyInPandas(run, PAIRS)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"\w+|[^\w\s]+")
+#: Counts the features of a text; and names what stands for a feature that is not in the vocabulary.
+Features = Callable[[str], Counter]
+Backoff = Callable[[str], str] | None
 
 
 def fold(doc_id: str = "doc_id") -> Column:
@@ -19,22 +21,13 @@ def fold(doc_id: str = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(5)).cast("int")
 
 
-def shape(token: str) -> str:
-    """What stands for a token that is not in the vocabulary. No token holds a space, so shapes never clash."""
-    if token.isdigit():
-        return " digits"
-    if token.isalpha():
-        return " upper" if token.isupper() and len(token) > 1 else " title" if token[0].isupper() else " lower"
-    return " mixed" if token[0].isalnum() else " marks"
-
-
-def counted(text: str | None, vocabulary: dict[str, int]) -> dict[int, int]:
-    """How often each vocabulary entry stands in a text; other tokens count by their shape, where that is an entry."""
+def counted(text: str | None, vocabulary: dict[str, int], features: Features, backoff: Backoff) -> dict[int, int]:
+    """How often each vocabulary entry stands in a text; other features count as their ``backoff``, where that is an entry."""
     out: Counter = Counter()
-    for token, n in Counter(TOKEN.findall(text or "")).items():
-        i = vocabulary.get(token)
-        if i is None:
-            i = vocabulary.get(shape(token))
+    for feature, n in features(text or "").items():
+        i = vocabulary.get(feature)
+        if i is None and backoff is not None:
+            i = vocabulary.get(backoff(feature))
         if i is not None:
             out[i] += n
     return out
@@ -51,11 +44,11 @@ class Sample:
     counts: np.ndarray
 
 
-def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int, min_docs: int = 10,
-         shapes: bool = True) -> Sample:
+def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int, features: Features,
+         backoff: Backoff = None, min_docs: int = 10) -> Sample:
     """At most ``rows`` labelled rows outside fold 0, spread by a hash of their id.
 
-    The vocabulary has at most ``entries`` tokens, those in most texts of the sample,
+    The vocabulary has at most ``entries`` features, those in most texts of the sample,
     and none in fewer than ``min_docs`` of them.
     """
     chosen = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
@@ -68,8 +61,8 @@ def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int
         total: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                own = set(TOKEN.findall(text.as_py() or ""))
-                total.update(own | {shape(t) for t in own} if shapes else own)
+                own = set(features(text.as_py() or ""))
+                total.update(own | set(map(backoff, own)) if backoff else own)
         for part in (list(total.items())[i:i + 50_000] for i in range(0, len(total), 50_000)):
             yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in part], pa.string()),
                                               pa.array([n for _, n in part], pa.int64())], ["token", "n"])
@@ -79,7 +72,7 @@ def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int
 
     def counts(batches):
         for batch in batches:
-            found = [counted(t.as_py(), vocabulary) for t in batch["text"]]
+            found = [counted(t.as_py(), vocabulary, features, backoff) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [batch["label"], batch["fold"], pa.array([list(c) for c in found], pa.list_(pa.int32())),
                  pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["label", "fold", "words", "counts"])

@@ -13,7 +13,11 @@ other columns are never read.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from dataclasses import dataclass
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -30,6 +34,26 @@ STEPS = 600
 ACCEPTED = 0.3
 
 
+_TOKEN = re.compile(r"\w+|[^\w\s]+")
+
+
+def tokens(text: str) -> Counter:
+    """Words and runs of marks; a word right after itself also counts as " again"."""
+    found = _TOKEN.findall(text)
+    counts = Counter(found)
+    counts[" again"] = sum(map(eq, found, islice(found, 1, None)))
+    return +counts
+
+
+def shape(token: str) -> str:
+    """What stands for rare tokens. Tokens hold no space, so the names of shapes never clash with them."""
+    if token.isdigit():
+        return " digits"
+    if token.isalpha():
+        return " upper" if token.isupper() and len(token) > 1 else " title" if token[0].isupper() else " lower"
+    return " mixed" if token[0].isalnum() else " marks"
+
+
 @dataclass
 class QualityNet:
     """Word vectors, layers and temperature; ``layers`` is None for a constant score."""
@@ -45,7 +69,7 @@ class QualityNet:
         return _sigmoid(_forward(pooled, self.layers)[1] / self.temperature)
 
     def pool(self, text: str | None) -> np.ndarray:
-        found = labelled.counted(text, self.vocabulary)
+        found = labelled.counted(text, self.vocabulary, tokens, shape)
         if not found:
             return np.zeros(self.vectors.shape[1])
         n = np.fromiter(found.values(), float, len(found))
@@ -85,7 +109,7 @@ def fit_layers(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, decay: fl
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityNet:
     """A model of ``labels.quality`` from at most ``rows`` labelled texts; fold 0 is left out, fold 4 sets the temperature."""
-    s = labelled.draw(docs, labels, "quality", rows, VOCABULARY)
+    s = labelled.draw(docs, labels, "quality", rows, VOCABULARY, tokens, shape)
     good = (s.label.sum() + 1) / (len(s.label) + 2)
     rng = np.random.default_rng(11)
     index = rng.choice([-1.0, 0.0, 1.0], (len(s.label), DIMENSIONS), p=[0.1, 0.8, 0.1])

@@ -162,7 +162,9 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     shards = materialize(distinct.mapInPandas(route, "fp long, node long, shard int"))
     dense = [r.shard for r in shards.groupBy("shard").count().filter(F.col("count") > MAX_SHARD).collect()]
     is_dense = F.col("shard").isin(dense) if dense else F.lit(False)
-    links = shards.filter(~is_dense).groupBy("shard").applyInPandas(_link_shard, "u long, v long")
+    # Shards are small but take time, so they keep partitions of their own.
+    links = (shards.filter(~is_dense).repartition(tree.leaves, "shard").groupBy("shard")
+             .applyInPandas(_link_shard, "u long, v long"))
     if dense:
         links = links.union(_links_by_neighbour(shards.filter(is_dense)))
     roots = smallest_reachable(spark, links)

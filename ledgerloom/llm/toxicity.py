@@ -1,6 +1,6 @@
-"""Toxicity grades by cumulative-link ordinal regression on word presence.
+"""Toxicity grades by cumulative-link ordinal regression on the words that texts hold.
 
-One weight per word serves all grades; ascending thresholds part them, so
+One weight for each word, or beginning of one, serves all grades; ascending thresholds part them, so
 P(grade > k) is the logistic of the text's total weight less threshold k.  The
 expected severity is the sum of these probabilities.
 
@@ -15,6 +15,7 @@ zero; an empty table gives an empty result; other columns are never read.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,12 @@ STEPS = 400
 _WORD = re.compile(r"\w+")
 
 
+def word_parts(text: str) -> Counter:
+    """The different words of a text in lower case, and their first three to five letters."""
+    words = set(_WORD.findall(text.lower()))
+    return Counter(words | {f"{w[:n]}-" for w in words for n in (3, 4, 5) if len(w) > n})
+
+
 @dataclass
 class SeverityModel:
     weights: dict[str, float]
@@ -38,7 +45,7 @@ class SeverityModel:
 
     def above(self, text: str | None) -> np.ndarray:
         """P(grade > k) for each k from 0."""
-        total = sum(self.weights[w] for w in self.weights.keys() & set(_WORD.findall((text or "").lower())))
+        total = sum(self.weights[w] for w in self.weights.keys() & word_parts(text or "").keys())
         return _sigmoid(total - self.thresholds)
 
 
@@ -57,7 +64,7 @@ def marking_words(present: np.ndarray, toxic: np.ndarray, words: np.ndarray, siz
     return np.flatnonzero((with1 >= lift * with0) & (with1 - with0 >= deviations * error))
 
 
-def fit(x: np.ndarray, grade: np.ndarray, decay: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
+def fit(x: np.ndarray, grade: np.ndarray, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ascending thresholds of greatest likelihood, by Adam; ``x`` has a column for each word."""
     n, top = len(grade), int(grade.max())
     # The first threshold, then logarithms of the steps between them, keep their order.
@@ -81,8 +88,7 @@ def fit(x: np.ndarray, grade: np.ndarray, decay: float = 1e-4) -> tuple[np.ndarr
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """A model of ``labels.toxic`` from at most ``rows`` labelled texts; fold 0 is left out."""
-    lower = docs.select("doc_id", F.lower("text").alias("text"))
-    s = labelled.draw(lower, labels, "toxic", rows, VOCABULARY, shapes=False)
+    s = labelled.draw(docs, labels, "toxic", rows, VOCABULARY, word_parts)
     marks = marking_words(s.rows, s.label, s.words, len(s.vocabulary))
     column = np.full(len(s.vocabulary), -1)
     column[marks] = np.arange(len(marks))
