@@ -93,6 +93,10 @@ def parse_abi(text: str | None) -> tuple[str | None, list[dict]]:
                 "anonymous": bool(ent.get("anonymous")) if is_event else False,
                 "inputs": args,
             })
+        # JSON escapes can spell half a surrogate pair, which is no text and can't be stored.
+        json.dumps(entries, ensure_ascii=False).encode("utf-8")
     except UnsupportedType:
         return UNSUPPORTED_TYPE, []
+    except UnicodeEncodeError:
+        return UNREADABLE_ABI, []
     return None, entries

@@ -25,8 +25,8 @@ def with_selector(calls: DataFrame) -> DataFrame:
 
 
 def union_calls(transactions: DataFrame, traces: DataFrame) -> DataFrame:
-    """Both call sources in one shape (UNION ALL; the top-1 below subsumes DISTINCT)."""
-    return scan_transactions(transactions).unionByName(scan_traces(traces))
+    """Both call sources in one shape; calls alike in every column count once."""
+    return scan_transactions(transactions).unionByName(scan_traces(traces)).distinct()
 
 
 def match_calls(calls: DataFrame, address: str, selector: str) -> DataFrame:
@@ -60,7 +60,8 @@ def function_entries(catalog_entries: DataFrame) -> DataFrame:
 def reconciled_calls(transactions: DataFrame, traces: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     """Kept candidate per (contract, transaction, selector), with entry name and layout."""
     entries = function_entries(catalog_entries).withColumnRenamed("contract_address", "to_address")
-    calls = with_selector(union_calls(transactions, traces))
+    # Ranking keeps one candidate of each call, so equal ones need no shuffle of their own here.
+    calls = with_selector(scan_transactions(transactions).unionByName(scan_traces(traces)))
     matched = calls.join(entries, ["to_address", "selector"], "inner").withColumnRenamed(
         "to_address", "contract_address")
     return first_call_per_txn(matched, CALL_KEY)

@@ -35,6 +35,10 @@ def _decode_batches(kind: str, keep: list[str]):
                 except codec.DecodeError as err:
                     args.append(None)
                     errors.append(err.reason)
+                except (ArithmeticError, RecursionError, ValueError):
+                    # Whatever a sender put into the payload, the row stays and the job goes on.
+                    args.append(None)
+                    errors.append(codec.UNDECODABLE)
             cols = [batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays(
                 cols + [pa.array(args, _ARROW_ARGS), pa.array(errors, pa.string())],
@@ -42,26 +46,11 @@ def _decode_batches(kind: str, keep: list[str]):
     return run
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Spread rows over the cluster before Python work when their input is too coarse.
-
-    Large inputs already arrive in many scan partitions and are left alone;
-    a source of one or two big files would otherwise decode in a single task.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def decode_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Decode ``payload`` (and ``topics`` for events) with each row's ``layout``.
 
     All other columns pass through; ``args`` and ``decode_error`` are added.
     """
-    rows = spread(rows)
     keep = [c for c in rows.columns if c not in ("layout", "payload", "topics")]
     fields = [rows.schema[c] for c in keep]
     schema = T.StructType(fields + [T.StructField("args", ARGS_TYPE), T.StructField("decode_error", T.StringType())])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import analysis as A
 from ledgerloom.operators import contracts as C
 from ledgerloom.operators.calls import decode_all_calls as _decode_calls
+from ledgerloom.operators.calls import reconciled_calls
 from ledgerloom.operators.catalog import ENTRY_COLUMNS, build_catalog
 from ledgerloom.operators.events import decode_all_events as _decode_events
 from ledgerloom.operators.quality import SOURCES, violation_counts, with_reasons
@@ -211,16 +212,27 @@ def unknown_selectors(spark, root):
     return A.unknown_selectors(t.transactions, t.traces, _published_entries(spark, root), _all_entries(spark, root))
 
 
+def _reconciled(spark, root) -> DataFrame:
+    """Reconciled calls with their payloads left as they are."""
+    t = _tables(spark, root)
+    return reconciled_calls(t.transactions, t.traces, _published_entries(spark, root))
+
+
 def call_failure_rates(spark, root):
-    return A.call_failure_rates(_calls(spark, root))
+    return A.call_failure_rates(_reconciled(spark, root))
 
 
 def failure_reasons(spark, root):
     return A.failure_reasons(_tables(spark, root).traces)
 
 
+def _entries_of(spark, root, *signatures: str) -> DataFrame:
+    """Published events with these signatures: only their logs are matched and decoded."""
+    return _published_entries(spark, root).filter((F.col("kind") == "evt") & F.col("signature").isin(*signatures))
+
+
 def _transfers(spark, root):
-    entries = _published_entries(spark, root)
+    entries = _entries_of(spark, root, A.TRANSFER_SIGNATURE)
     return A.fungible_transfers(_events(spark, root, entries), entries)
 
 
@@ -233,7 +245,7 @@ def holder_balances(spark, root):
 
 
 def latest_allowances(spark, root):
-    entries = _published_entries(spark, root)
+    entries = _entries_of(spark, root, A.APPROVAL_SIGNATURE)
     return A.latest_allowances(_events(spark, root, entries), entries)
 
 
@@ -265,16 +277,19 @@ def listing_sync_diff(spark, root):
 
 # --- producer runs -----------------------------------------------------------------------------------
 
-def create_outputs(spark, root):
-    return P.create_outputs(_tables(spark, root), _store(spark, root)).published
+def create_outputs(spark, root, **options):
+    """Run the producer; ``options`` are the fields of `RunOptions`: list_id, min_logs, limit, namespace, name_limit."""
+    return P.create_outputs(_tables(spark, root), _store(spark, root), P.RunOptions(**options)).published
 
 
-def run_summary(spark, root):
-    return P.create_outputs(_tables(spark, root), _store(spark, root)).summary
+def run_summary(spark, root, **options):
+    """Run the producer with `create_outputs`' options and return its totals."""
+    return P.create_outputs(_tables(spark, root), _store(spark, root), P.RunOptions(**options)).summary
 
 
-def create_dry_run(spark, root):
-    return P.create_dry_run(_tables(spark, root))
+def create_dry_run(spark, root, **options):
+    """The totals that `create_outputs` with the same options would reach, writing nothing."""
+    return P.create_dry_run(_tables(spark, root), P.RunOptions(**options))
 
 
 # --- typed single-entry views ------------------------------------------------------------------------
@@ -539,7 +554,7 @@ def event_counts_by_day(spark, root):
 
 def call_success_by_selector(spark, root):
     """Calls, failures and failure rate per selector across published contracts."""
-    return A.call_success_by_selector(_calls(spark, root))
+    return A.call_success_by_selector(_reconciled(spark, root))
 
 
 def refresh_block_range(spark, root, lo: int, hi: int):

@@ -2,9 +2,9 @@
 
 ``create_outputs`` writes the decoded events and calls (partitioned by block
 range), the published listing, the rejects and a one-row run summary.
-Each table is fully replaced from staged rows, so a rerun on unchanged input
-leaves every table as it was.  ``dry_run`` plans the same run and writes
-nothing.
+All tables change together when the run is complete, and a rerun on unchanged
+input leaves every table as it was.  ``create_dry_run`` plans the same run and
+writes nothing.
 """
 
 from __future__ import annotations
@@ -39,11 +39,12 @@ class RunOptions:
     name_limit: int = NAME_LIMIT_BYTES
 
 
-def plan_catalog(tables: ChainTables, opts: RunOptions, pairs: DataFrame | None = None) -> Catalog:
+def plan_catalog(tables: ChainTables, opts: RunOptions, pairs: DataFrame | None = None,
+                 materialize: bool = True) -> Catalog:
     if pairs is None:
         pairs = select_contracts(tables.contracts, tables.logs, tables.address_lists, opts.list_id,
                                  opts.min_logs, opts.limit)
-    return build_catalog(pairs, opts.namespace, opts.name_limit)
+    return build_catalog(pairs, opts.namespace, opts.name_limit, materialize)
 
 
 def output_rows(entries: DataFrame, events: DataFrame, calls: DataFrame) -> DataFrame:
@@ -102,19 +103,20 @@ def create_outputs(tables: ChainTables, store: Store, opts: RunOptions | None =
     """Run the producer and store every output; returns the stored listing and summary."""
     opts = opts or RunOptions()
     catalog = plan_catalog(tables, opts)
-    entries = store.overwrite(CATALOG, catalog.published())
-    events = store.overwrite(DECODED_EVENTS, decode_all_events(tables.logs, entries))
-    calls = store.overwrite(DECODED_CALLS, decode_all_calls(tables.transactions, tables.traces, entries))
-    published = store.overwrite(PUBLISHED, output_rows(entries, events, calls))
-    store.overwrite(REJECTS, catalog.rejects())
-    summary = store.overwrite(RUN_SUMMARY, summarize(catalog, published))
+    with store.atomically():
+        entries = store.overwrite(CATALOG, catalog.published())
+        events = store.overwrite(DECODED_EVENTS, decode_all_events(tables.logs, entries))
+        calls = store.overwrite(DECODED_CALLS, decode_all_calls(tables.transactions, tables.traces, entries))
+        published = store.overwrite(PUBLISHED, output_rows(entries, events, calls))
+        store.overwrite(REJECTS, catalog.rejects())
+        summary = store.overwrite(RUN_SUMMARY, summarize(catalog, published))
     return RunResult(published.select(*PUBLISHED_COLUMNS), summary.select(*SUMMARY_COLUMNS), catalog)
 
 
 def create_dry_run(tables: ChainTables, opts: RunOptions | None = None) -> DataFrame:
     """The run summary a producer run would report, writing nothing."""
     opts = opts or RunOptions()
-    return summarize(plan_catalog(tables, opts), None).select(*SUMMARY_COLUMNS)
+    return summarize(plan_catalog(tables, opts, materialize=False), None).select(*SUMMARY_COLUMNS)
 
 
 def register_output_views(store: Store, view_names: list[str]) -> list[str]:

@@ -1,19 +1,24 @@
-"""Stored output tables under one root folder.
-
-Decoded tables are Parquet partitioned by ``block_range`` (block number
-rounded down to a multiple of ``BLOCK_RANGE``), so a refresh or a streaming
-batch rewrites only the ranges it touches.  Every rewrite is staged: rows
-are first written to a staging folder this run creates, then copied over
-the target, so a job never overwrites files it is still reading; the
-staging folder is removed afterwards.
+"""Stored output tables under one root folder, changed all at once or not at all.
+
+Every write goes to a new folder.  A small manifest file lists the folders that
+make up each table; a run or batch writes one new manifest when all its tables
+are complete.  Readers take the latest manifest, so a failed run leaves the old
+tables as they were.  The manifest also holds the last batch of each stream,
+which keeps a replayed batch from being applied twice.
+
+Decoded tables are Parquet partitioned by ``block_range`` (block number rounded
+down to a multiple of ``BLOCK_RANGE``), so a refresh or a streaming batch
+rewrites only the ranges whose rows it removes.  Folders that no manifest names
+any more are left for the operator to delete.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
-from urllib.parse import urlparse
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +32,11 @@ PUBLISHED = "published"
 REJECTS = "rejects"
 RUN_SUMMARY = "run_summary"
 CATALOG = "catalog"
+RAW_CALLS = "raw_calls"
 
 SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY}
-BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number"}
+BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number",
+                RAW_CALLS: "txn_block_number"}
 
 # Declared schemas of the decoded tables: a table whose every range is empty has no
 # data files to infer a schema from, yet must still read as an empty table.
@@ -40,6 +47,8 @@ SCHEMAS = {
     DECODED_CALLS: (f"contract_address string, txn_block_number bigint, txn_hash string, txn_index bigint, "
                     f"success boolean, name string, selector string, args {_ARGS}, decode_error string, "
                     f"block_range bigint"),
+    RAW_CALLS: ("txn_block_number bigint, txn_hash string, txn_index bigint, to_address string, input string, "
+                "error string, selector string, block_range bigint"),
 }
 
 
@@ -51,7 +60,9 @@ def default_root(spark: SparkSession, dataset: str | None = None) -> str:
     """``<spark.checkpoint.dir>/ledgerloom`` (or ``ledgerloom.store.root``), one folder per dataset."""
     root = spark.conf.get("ledgerloom.store.root", None) or os.path.join(checkpoint_root(spark), "ledgerloom")
     if dataset is not None:
-        root = os.path.join(root, hashlib.sha1(os.path.abspath(dataset).encode()).hexdigest()[:12])
+        path = spark._jvm.org.apache.hadoop.fs.Path(dataset)
+        full = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+        root = os.path.join(root, hashlib.sha1(full.encode()).hexdigest()[:12])
     return root
 
 
@@ -61,145 +72,140 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._open: dict | None = None    # the manifest of the change in progress
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
 
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+    # --- manifests ---------------------------------------------------------------------------------
+
+    def _fs(self, path: str):
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _latest(self) -> tuple[int, dict]:
+        fs, folder = self._fs(self.path("_manifests"))
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        number = max((int(n[:-5]) for n in names if n.endswith(".json")), default=0)
+        if not number:
+            return 0, {"tables": {}, "batches": {}}
+        stream = fs.open(self._fs(self.path(f"_manifests/{number:012d}.json"))[1])
+        try:
+            return number, json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _manifest(self) -> dict:
+        return self._open if self._open is not None else self._latest()[1]
+
+    @contextmanager
+    def atomically(self, batch: tuple[str, int] | None = None):
+        """All tables changed inside become visible together, when the block ends without an error.
+
+        ``batch`` names a stream and the number of its batch; the block gets False
+        if that batch was applied before.
+        """
+        if self._open is not None:
+            yield True
+            return
+        number, manifest = self._latest()
+        if batch is not None and manifest["batches"].get(batch[0], -1) >= batch[1]:
+            yield False
+            return
+        before = json.dumps(manifest)
+        self._open = manifest
+        try:
+            yield True
+            if batch is not None:
+                manifest["batches"][batch[0]] = batch[1]
+            if json.dumps(manifest) != before:
+                self._publish(number + 1, manifest)
+        finally:
+            self._open = None
+
+    def _publish(self, number: int, manifest: dict) -> None:
+        fs, draft = self._fs(self.path(f"_manifests/draft-{uuid.uuid4().hex}"))
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(manifest).encode()))
+        stream.close()
+        final = self._fs(self.path(f"_manifests/{number:012d}.json"))[1]
+        if fs.exists(final) or not fs.rename(draft, final):
+            raise RuntimeError(f"another run has changed the tables in {self.root}")
+
+    def _replace(self, name: str, parts: dict) -> DataFrame:
+        with self.atomically():
+            self._open["tables"][name] = parts
+        return self.read(name)
+
+    # --- tables ------------------------------------------------------------------------------------
 
     def exists(self, name: str) -> bool:
-        fs, jvm = self._fs()
-        return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_SUCCESS"))))
-
-    def read(self, name: str) -> DataFrame:
-        reader = self.spark.read
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        return reader.parquet(self.path(name))
-
-    def _stage(self, df: DataFrame, partition_by: list[str], name: str | None = None) -> tuple[str, DataFrame]:
-        staging = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        reader = self.spark.read
-        if name in SCHEMAS:
-            reader = reader.schema(SCHEMAS[name])
-        return staging, reader.parquet(staging)
-
-    def _drop_staging(self, staging: str) -> None:
-        fs, jvm = self._fs()
-        fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-
-    def _layout(self, name: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
+        return name in self._manifest()["tables"]
+
+    def read(self, name: str, ranges: list[str] | None = None) -> DataFrame:
+        """The current table, or only some of its block ranges; later changes don't touch what is read."""
+        parts = self._manifest()["tables"][name]
+        paths = [self.path(p) for key, folders in parts.items() if ranges is None or key in ranges for p in folders]
+        block = BLOCK_COLUMN.get(name)
+        if block is None:
+            return self.spark.read.parquet(*paths)
+        schema = SCHEMAS[name].removesuffix(", block_range bigint")
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return rows.withColumn("block_range", block_range(block))
+
+    def _write(self, name: str, df: DataFrame) -> dict:
+        """Write ``df`` to a new folder: {block range: [folder]}, with the range "" for other tables."""
+        folder = f"{name}/{uuid.uuid4().hex}"
         block = BLOCK_COLUMN.get(name)
         if block is None:
-            # Listing-sized tables go to one file; anything else keeps its partitioning.
-            return (df.coalesce(1) if name in SMALL_TABLES else df), []
-        if "block_range" not in df.columns:
-            df = df.withColumn("block_range", block_range(block))
-        # No shuffle: each task writes its rows straight into their block ranges (chain
-        # tables arrive in block order, so a task touches few ranges), sorted locally so
-        # files cluster by contract and entry for row-group skipping.
-        df = df.sortWithinPartitions("block_range", "contract_address", "selector", block)
-        return df, ["block_range"]
-
-    def _reads(self, df: DataFrame, name: str) -> bool:
-        """Whether ``df`` reads any file of table ``name``."""
-        fs, jvm = self._fs()
-        target = urlparse(str(fs.makeQualified(jvm.org.apache.hadoop.fs.Path(self.path(name))))).path
-        target = target.rstrip("/") + "/"
-        return any(urlparse(str(f)).path.startswith(target) for f in df.inputFiles())
+            # Listings are gathered into few files.
+            (df.hint("rebalance") if name in SMALL_TABLES else df).write.parquet(self.path(folder))
+            return {"": [folder]}
+        df = df.withColumn("block_range", block_range(block))
+        # A range gets few files, and a busy one is split; rows lie by contract for row-group skipping.
+        order = [c for c in ("block_range", "contract_address", "selector", block) if c in df.columns]
+        (df.hint("rebalance", F.col("block_range")).sortWithinPartitions(*order)
+         .write.partitionBy("block_range").parquet(self.path(folder)))
+        fs, path = self._fs(self.path(folder))
+        names = [f.getPath().getName() for f in fs.listStatus(path)]
+        return {n.partition("=")[2]: [f"{folder}/{n}"] for n in names if n.startswith("block_range=")}
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the whole table with ``df``.
-
-        When ``df`` reads the table itself it is staged first, so the job
-        never overwrites files it is still reading.
-        """
-        df, parts = self._layout(name, df)
-        if not self.exists(name) or not self._reads(df, name):
-            writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            if parts:
-                writer = writer.partitionBy(*parts)
-            writer.parquet(self.path(name))
-            return self.read(name)
-        staging, staged = self._stage(df, parts, name)
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
-        self._drop_staging(staging)
-        return self.read(name)
+        """Replace the whole table with ``df``, which may read the table itself."""
+        return self._replace(name, self._write(name, df))
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows without touching stored files (callers guarantee the rows are new)."""
-        if not self.exists(name):
-            self.overwrite(name, df)
-            return
-        df, parts = self._layout(name, df)
-        writer = df.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
-
-    def replace_ranges(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace exactly the block ranges present in ``df``; other ranges stay as they are."""
-        if not self.exists(name):
-            return self.overwrite(name, df)
-        df, parts = self._layout(name, df)
-        staging, staged = self._stage(df, parts, name)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(name)))
-        self._drop_staging(staging)
-        return self.read(name)
+        return self.merge(name, df)
 
     def merge(self, name: str, new_rows: DataFrame | None = None, remove: Column | None = None,
               remove_keys: DataFrame | None = None) -> DataFrame:
         """Remove stored rows (matching ``remove``, or whose key columns appear in
         ``remove_keys``) and add ``new_rows``.
 
-        Only block ranges holding removed or added rows are rewritten.  A range
-        whose rows are all removed is rewritten empty.
+        Only block ranges that hold removed rows are rewritten.  Keys that include
+        ``block_range`` are looked up in their own ranges only.
         """
-        block = BLOCK_COLUMN[name]
-        if not self.exists(name):
-            if new_rows is None:
-                return None
-            return self.overwrite(name, new_rows)
-        stored = self.read(name)
-        hit = stored
-        if remove is not None:
-            hit = hit.filter(remove)
-        if remove_keys is not None:
-            hit = hit.join(remove_keys, remove_keys.columns, "left_semi")
-        if remove is None and remove_keys is None:
-            hit = hit.limit(0)
-        touched = hit.select("block_range")
-        if new_rows is not None:
-            new_rows = new_rows.withColumn("block_range", block_range(block)).select(*stored.columns)
-            touched = touched.unionByName(new_rows.select("block_range"))
-        touched = touched.distinct()
-        kept = stored.join(touched, "block_range", "left_semi")
-        if remove is not None:
-            kept = kept.filter(~remove)
-        if remove_keys is not None:
-            kept = kept.join(remove_keys, remove_keys.columns, "left_anti")
-        merged = kept if new_rows is None else kept.unionByName(new_rows)
-        df, parts = self._layout(name, merged)
-        staging, staged = self._stage(df, parts, name)
-        # Touched ranges are bounded by the number of block ranges, not by rows.
-        emptied = [r["block_range"] for r in touched.join(staged.select("block_range").distinct(), "block_range",
-                                                          "left_anti").collect()]
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(self.path(name)))
-        for br in emptied:
-            # A range whose every row was removed is rewritten empty so readers see no rows.
-            empty = self.spark.createDataFrame([], staged.drop("block_range").schema)
-            empty.write.mode("overwrite").parquet(os.path.join(self.path(name), f"block_range={br}"))
-        self._drop_staging(staging)
-        return self.read(name)
+        parts = dict(self._manifest()["tables"].get(name, {}))
+        fresh = {} if new_rows is None else self._write(name, new_rows)
+        if parts and (remove is not None or remove_keys is not None):
+            inside = None
+            if remove_keys is not None and "block_range" in remove_keys.columns:
+                inside = [str(r[0]) for r in remove_keys.select("block_range").distinct().collect()]
+            hit = self.read(name, inside)
+            if remove is not None:
+                hit = hit.filter(remove)
+            if remove_keys is not None:
+                hit = hit.join(remove_keys, remove_keys.columns, "left_semi")
+            # As many as there are block ranges, at most.
+            ranges = [str(r[0]) for r in hit.select("block_range").distinct().collect()]
+            if ranges:
+                kept = self.read(name, ranges)
+                if remove is not None:
+                    kept = kept.filter(~F.coalesce(remove, F.lit(False)))
+                if remove_keys is not None:
+                    kept = kept.join(remove_keys, remove_keys.columns, "left_anti")
+                parts = {k: v for k, v in parts.items() if k not in ranges} | self._write(name, kept)
+        for key, folders in fresh.items():
+            parts[key] = parts.get(key, []) + folders
+        return self._replace(name, parts)

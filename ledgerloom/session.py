@@ -11,12 +11,11 @@ from pyspark.sql import SparkSession
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 
 
-def build_session(master: str = "local[*]", app: str = "ledgerloom", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "ledgerloom", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, Arrow on, no UI."""
     builder = (
         SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -26,6 +25,8 @@ def build_session(master: str = "local[*]", app: str = "ledgerloom", shuffle_par
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -58,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if hasattr(root, "isDefined"):
         root = root.get() if root.isDefined() else None
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="ledgerloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

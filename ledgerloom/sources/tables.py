@@ -124,8 +124,8 @@ def scan_logs(logs: DataFrame) -> DataFrame:
     return logs.select("address", "block_number", "log_index", "transaction_hash", "topics", "data")
 
 
-def scan_transactions(transactions: DataFrame) -> DataFrame:
-    """Top-level calls in the common call shape; a transaction row carries no error."""
+def scan_transactions(transactions: DataFrame, *more: str) -> DataFrame:
+    """Top-level calls in the common call shape; a transaction row carries no error. Columns named in ``more`` are kept."""
     return transactions.select(
         F.col("to_address"),
         F.col("hash").alias("txn_hash"),
@@ -133,11 +133,12 @@ def scan_transactions(transactions: DataFrame) -> DataFrame:
         F.col("transaction_index").alias("txn_index"),
         F.lit(None).cast("string").alias("error"),
         F.col("input"),
+        *more,
     )
 
 
-def scan_traces(traces: DataFrame) -> DataFrame:
-    """Executed calls in the common call shape, keeping their error text."""
+def scan_traces(traces: DataFrame, *more: str) -> DataFrame:
+    """Executed calls in the common call shape, keeping their error text and the columns named in ``more``."""
     return traces.select(
         F.col("to_address"),
         F.col("transaction_hash").alias("txn_hash"),
@@ -145,4 +146,5 @@ def scan_traces(traces: DataFrame) -> DataFrame:
         F.col("transaction_index").alias("txn_index"),
         F.col("error"),
         F.col("input"),
+        *more,
     )

@@ -1,17 +1,15 @@
 """Streaming jobs over file sources, exactly once across stops and restarts.
 
-* ``publish_contract_stream``: metadata arrives in micro-batches; every
-  batch recomputes the outputs of the addresses it touches (selection,
-  catalog, clash resolution and decoded history are all per address).
-  New addresses are appended; known ones are merged, replacing their rows.
-  A replayed batch therefore changes nothing.
-* ``stream_events``: a stateless stream-static join of arriving logs to the
-  catalog, decoded in Arrow batches and appended by the file sink, whose
-  commit log makes the output exactly once.
-* ``stream_calls``: arriving transactions and traces are stored as raw
-  candidates (one partition per batch, so a replay overwrites itself).
-  New transactions are appended; a transaction seen before is reconciled
-  again from all its candidates and merged, so a late failed trace still
+Each batch changes all its tables in one step and records its number with them,
+so a batch that failed leaves no trace and a replayed one is skipped.
+
+* ``publish_contract_stream``: every metadata batch computes the outputs of the
+  addresses it touches (selection, catalog, clash resolution and decoded history
+  are all per address) and replaces their earlier rows.
+* ``stream_events`` and ``stream_calls``: arriving rows are matched to the catalog
+  and decoded.  Each run selects contracts anew first; for those whose entries
+  changed, the files that the stream has taken so far are decoded again.  Calls are
+  reconciled from all candidates of their transaction, so a late failed trace still
   flips ``success``.
 """
 
@@ -22,19 +20,22 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.calls import (CALL_COLUMNS, first_call_per_txn, function_entries, with_selector)
+from ledgerloom.operators.calls import (CALL_COLUMNS, decode_all_calls, first_call_per_txn, function_entries,
+                                        with_selector)
 from ledgerloom.operators.catalog import build_catalog
 from ledgerloom.operators.contracts import active_contracts
 from ledgerloom.operators.decode import decode_rows
 from ledgerloom.operators.events import decode_all_events
-from ledgerloom.operators.calls import decode_all_calls
 from ledgerloom.plans.producer import PUBLISHED_COLUMNS, RunOptions, output_rows, plan_catalog
-from ledgerloom.plans.store import SCHEMAS as STORE_SCHEMAS
-from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, REJECTS, Store,
+from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, RAW_CALLS, REJECTS, Store,
                                     block_range)
+from ledgerloom.session import materialize
 from ledgerloom.sources.tables import (CONTRACTS, LOGS, SCHEMAS, TRACES, TRANSACTIONS, ChainTables, scan_traces,
                                        scan_transactions, table_path)
 
+#: A run drains what has arrived in batches of up to this many files.
+FILES_PER_BATCH = 1000
+
 
 def _read_stream(tables: ChainTables, name: str, files_per_trigger: int):
     path = table_path(tables.root, name)
@@ -43,7 +44,7 @@ def _read_stream(tables: ChainTables, name: str, files_per_trigger: int):
         # A table stored as a single file: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    return reader.parquet(path)
+    return reader.parquet(path).withColumn("file", F.col("_metadata.file_path"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -55,61 +56,50 @@ def _run(writer, checkpoint: str) -> None:
 
 # --- contracts -------------------------------------------------------------------------------------
 
-CLAIMED = "claimed_addresses"
+METADATA_SEEN = "metadata_seen"
 
 
 def publish_contract_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int,
                            opts: RunOptions) -> None:
-    """Apply one metadata batch.
-
-    Addresses never claimed before get their decoded history appended; the
-    claim is recorded first, so a replay after a partial append takes the
-    merge path, which replaces their rows, and cannot duplicate them.
-    Addresses claimed earlier (a new ABI for a known contract) are merged.
-    """
-    if batch.isEmpty():
+    """Apply one metadata batch: publish its addresses from all metadata seen so far."""
+    rows = materialize(batch.select(F.lower("contract_address").alias("contract_address"), "abi"))
+    if rows.isEmpty():
         return
-    spark = tables.spark
-    rows = batch.select(F.lower("contract_address").alias("contract_address"), "abi")
-    seen_path = store.path("metadata_seen")
-    (rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("epoch").parquet(seen_path))
-    touched = store.overwrite("_touched", rows.select("contract_address").distinct())
-    if store.exists(CLAIMED):
-        known = store.overwrite("_known", touched.join(store.read(CLAIMED), "contract_address", "left_semi"))
-        store.overwrite(CLAIMED, store.read(CLAIMED).unionByName(touched).distinct())
-    else:
-        known = store.overwrite("_known", touched.limit(0))
-        store.overwrite(CLAIMED, touched)
-    fresh = touched.join(known, "contract_address", "left_anti")
-    seen = spark.read.parquet(seen_path).drop("epoch").join(touched, "contract_address", "left_semi")
-    pairs = active_contracts(seen, tables.logs, opts.min_logs).select("contract_address", "abi")
+    with store.atomically(("contracts", epoch)) as fresh:
+        if fresh:
+            _publish_addresses(tables, store, rows, opts)
+
+
+def _publish_addresses(tables: ChainTables, store: Store, rows: DataFrame, opts: RunOptions) -> None:
+    touched = rows.select("contract_address").distinct()
+    seen = store.append(METADATA_SEEN, rows).join(touched, "contract_address", "left_semi")
+    pairs = active_contracts(seen, tables.logs.join(touched, F.col("address") == F.col("contract_address"), "left_semi"),
+                             opts.min_logs).select("contract_address", "abi")
     catalog = build_catalog(pairs, opts.namespace, opts.name_limit)
-    entries = store.overwrite("_batch_entries", catalog.published())
-    logs = tables.logs.join(touched.withColumnRenamed("contract_address", "address"), "address", "left_semi")
-    tx = tables.transactions.join(touched.withColumnRenamed("contract_address", "to_address"), "to_address",
-                                  "left_semi")
-    tr = tables.traces.join(touched.withColumnRenamed("contract_address", "to_address"), "to_address", "left_semi")
-    for name, decoded in ((DECODED_EVENTS, decode_all_events(logs, entries)),
-                          (DECODED_CALLS, decode_all_calls(tx, tr, entries))):
-        decoded = store.overwrite(f"_batch_{name}", decoded).drop("block_range")
-        store.append(name, decoded.join(fresh, "contract_address", "left_semi"))
-        if not known.isEmpty():
-            store.merge(name, decoded.join(known, "contract_address", "left_semi"), remove_keys=known)
-    mine_events = store.read(f"_batch_{DECODED_EVENTS}")
-    mine_calls = store.read(f"_batch_{DECODED_CALLS}")
-    for name, new in ((CATALOG, entries), (REJECTS, catalog.rejects()),
-                      (PUBLISHED, output_rows(entries, mine_events, mine_calls))):
+    entries = catalog.published()
+
+    def mine(table: DataFrame, address: str) -> DataFrame:
+        return table.join(touched.withColumnRenamed("contract_address", address), address, "left_semi")
+    events = materialize(decode_all_events(mine(tables.logs, "address"), entries))
+    calls = materialize(decode_all_calls(mine(tables.transactions, "to_address"), mine(tables.traces, "to_address"), entries))
+    # Only addresses published before have rows to replace.
+    known = mine(store.read(CATALOG), "contract_address").select("contract_address").distinct() \
+        if store.exists(CATALOG) else None
+    if known is not None and known.isEmpty():
+        known = None
+    store.merge(DECODED_EVENTS, events, remove_keys=known)
+    store.merge(DECODED_CALLS, calls, remove_keys=known)
+    for name, new in ((CATALOG, entries), (REJECTS, catalog.rejects()), (PUBLISHED, output_rows(entries, events, calls))):
         if store.exists(name):
             new = store.read(name).join(touched, "contract_address", "left_anti").unionByName(new)
         store.overwrite(name, new)
 
 
 def publish_contract_stream(tables: ChainTables, store: Store, opts: RunOptions | None = None,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Publish contracts as metadata files arrive; returns the published listing when drained."""
     opts = opts or RunOptions()
-    stream = _read_stream(tables, CONTRACTS, files_per_trigger)
+    stream = _read_stream(tables, CONTRACTS, files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, epoch: publish_contract_batch(tables, store, df, epoch, opts))
     _run(writer, store.path("_checkpoints/publish_contract_stream"))
@@ -119,86 +109,119 @@ def publish_contract_stream(tables: ChainTables, store: Store, opts: RunOptions
     return store.read(PUBLISHED).select(*PUBLISHED_COLUMNS)
 
 
+# --- catalog of a running stream -------------------------------------------------------------------
+
+def _renew_catalog(tables: ChainTables, store: Store, opts: RunOptions) -> DataFrame | None:
+    """Store the current selection's entries; returns the addresses whose entries changed, None at first."""
+    new = materialize(plan_catalog(tables, opts).published())
+    changed = None
+    if store.exists(CATALOG):
+        columns = ["contract_address", "abi_hash", "entry_pos", "kind", "selector", "name"]
+        old, now = store.read(CATALOG).select(*columns), new.select(*columns)
+        changed = materialize(old.exceptAll(now).union(now.exceptAll(old)).select("contract_address").distinct())
+        if changed.isEmpty():
+            return changed
+    store.overwrite(CATALOG, new)
+    return changed
+
+
+def _taken(tables: ChainTables, store: Store, source: str) -> DataFrame:
+    """The rows of ``source`` in the files that the stream has taken so far."""
+    files = [r.file for r in store.read(f"taken_{source}").distinct().collect()] if store.exists(f"taken_{source}") else []
+    schema = SCHEMAS[source]
+    return tables.spark.read.schema(schema).parquet(*files) if files else tables.spark.createDataFrame([], schema)
+
+
+def _take(store: Store, source: str, batch: DataFrame) -> None:
+    store.append(f"taken_{source}", batch.select("file").distinct())
+
+
 # --- events ----------------------------------------------------------------------------------------
 
+def events_batch(store: Store, batch: DataFrame, epoch: int) -> None:
+    """Decode and add one batch of logs."""
+    with store.atomically(("events", epoch)) as fresh:
+        if fresh:
+            store.append(DECODED_EVENTS, decode_all_events(batch.drop("file"), store.read(CATALOG)))
+            _take(store, LOGS, batch)
+
+
 def stream_events(tables: ChainTables, store: Store, opts: RunOptions | None = None,
-                  files_per_trigger: int = 1) -> DataFrame:
-    """Append decoded events as logs arrive; returns the stored rows when drained."""
-    opts = opts or RunOptions()
-    if not store.exists(CATALOG):
-        store.overwrite(CATALOG, plan_catalog(tables, opts).published())
-    entries = store.read(CATALOG)
-    logs = _read_stream(tables, LOGS, files_per_trigger)
-    decoded = decode_all_events(logs, entries).withColumn("block_range", block_range("evt_block_number"))
-    out = store.path(DECODED_EVENTS)
-    writer = decoded.writeStream.format("parquet").partitionBy("block_range").option("path", out)
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep decoded events current as logs arrive; returns the stored rows when drained."""
+    with store.atomically():
+        changed = _renew_catalog(tables, store, opts or RunOptions())
+        if changed is not None and not changed.isEmpty():
+            logs = _taken(tables, store, LOGS).join(changed.withColumnRenamed("contract_address", "address"), "address",
+                                                    "left_semi")
+            store.merge(DECODED_EVENTS, decode_all_events(logs, store.read(CATALOG)), remove_keys=changed)
+    writer = _read_stream(tables, LOGS, files_per_batch).writeStream.foreachBatch(
+        lambda df, epoch: events_batch(store, df, epoch))
     _run(writer, store.path("_checkpoints/stream_events"))
-    return tables.spark.read.schema(STORE_SCHEMAS[DECODED_EVENTS]).parquet(out).drop("block_range")
+    if not store.exists(DECODED_EVENTS):
+        return decode_all_events(tables.logs.limit(0), store.read(CATALOG))
+    return store.read(DECODED_EVENTS).drop("block_range")
 
 
 # --- calls -----------------------------------------------------------------------------------------
 
-RAW_CALLS = "raw_calls"
+def _candidates(calls: DataFrame, entries: DataFrame) -> DataFrame:
+    """Calls to catalog functions."""
+    wanted = function_entries(entries).select(F.col("contract_address").alias("to_address"), "selector")
+    return with_selector(calls).join(wanted, ["to_address", "selector"], "left_semi").select(
+        "txn_block_number", "txn_hash", "txn_index", "to_address", "input", "error", "selector")
 
 
-def calls_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int) -> None:
-    """Apply one batch of transactions and traces.
-
-    Candidates are stored per (block range, batch), so a replay overwrites
-    its own partition.  Transactions seen for the first time, with no stored
-    decoded rows, are appended; any other touched transaction (a late trace,
-    or a replayed batch) is reconciled again from all its candidates and
-    merged, replacing its earlier rows.
-    """
-    if batch.isEmpty():
-        return
-    spark = tables.spark
-    entries = store.read(CATALOG)
-    fns = function_entries(entries).withColumnRenamed("contract_address", "to_address")
-    cand = with_selector(batch).join(fns.select("to_address", "selector"), ["to_address", "selector"], "left_semi")
-    cand = store.overwrite("_batch_candidates", cand)
-    if cand.isEmpty():
-        # Nothing in this batch calls a catalog function: no stored row changes.
-        return
-    raw_path = store.path(RAW_CALLS)
-    (cand.withColumn("block_range", block_range("txn_block_number")).withColumn("epoch", F.lit(epoch))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("block_range", "epoch").parquet(raw_path))
+def _reconcile(store: Store, candidates: DataFrame) -> None:
+    """Store new candidates, and decode their transactions again from all candidates seen."""
     key = ["block_range", "txn_hash", "txn_block_number"]
-    touched = store.overwrite("_touched_txns", cand.select("txn_hash", "txn_block_number").distinct().withColumn(
-        "block_range", block_range("txn_block_number")))
-    raw = spark.read.parquet(raw_path).join(touched, key, "left_semi")
-    # Earlier candidates or stored rows mean the transaction was applied before: merge it.
-    earlier = raw.filter(F.col("epoch") != epoch).select(*key)
-    if store.exists(DECODED_CALLS):
-        earlier = earlier.unionByName(store.read(DECODED_CALLS).join(touched, key, "left_semi").select(*key))
-    known = store.overwrite("_known_txns", earlier.distinct())
-    matched = raw.drop("block_range", "epoch").join(fns, ["to_address", "selector"]).withColumnRenamed(
-        "to_address", "contract_address")
+    touched = materialize(candidates.select("txn_hash", "txn_block_number").distinct()
+                          .withColumn("block_range", block_range("txn_block_number")))
+    if touched.isEmpty():
+        # Nothing here calls a catalog function: no stored row changes.
+        return
+    store.append(RAW_CALLS, candidates)
+    ranges = [str(r[0]) for r in touched.select("block_range").distinct().collect()]
+    fns = function_entries(store.read(CATALOG)).withColumnRenamed("contract_address", "to_address")
+    matched = (store.read(RAW_CALLS, ranges).join(touched, key, "left_semi").drop("block_range")
+               .join(fns, ["to_address", "selector"]).withColumnRenamed("to_address", "contract_address"))
     kept = first_call_per_txn(matched, ["contract_address", "txn_hash", "txn_block_number", "txn_index", "selector"])
     rows = kept.select("contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name",
                        "selector", "layout", F.col("input").alias("payload"))
-    decoded = store.overwrite("_batch_calls", decode_rows(rows, "fn").select(*CALL_COLUMNS)).withColumn(
-        "block_range", block_range("txn_block_number"))
-    store.append(DECODED_CALLS, decoded.join(known, key, "left_anti").drop("block_range"))
-    if not known.isEmpty():
-        store.merge(DECODED_CALLS, decoded.join(known, key, "left_semi").drop("block_range"),
-                    remove_keys=known.select("txn_hash", "txn_block_number"))
+    store.merge(DECODED_CALLS, decode_rows(rows, "fn").select(*CALL_COLUMNS), remove_keys=touched)
+
+
+def calls_batch(store: Store, batch: DataFrame, epoch: int) -> None:
+    """Apply one batch of transactions and traces."""
+    with store.atomically(("calls", epoch)) as fresh:
+        if fresh:
+            _reconcile(store, materialize(_candidates(batch, store.read(CATALOG))))
+            if "source" in batch.columns:
+                for source in (TRANSACTIONS, TRACES):
+                    _take(store, source, batch.filter(F.col("source") == source))
 
 
 def stream_calls(tables: ChainTables, store: Store, opts: RunOptions | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep decoded calls current as transactions and traces arrive; returns the stored rows."""
-    opts = opts or RunOptions()
-    if not store.exists(CATALOG):
-        store.overwrite(CATALOG, plan_catalog(tables, opts).published())
-    tx = scan_transactions(_read_stream(tables, TRANSACTIONS, files_per_trigger))
-    tr = scan_traces(_read_stream(tables, TRACES, files_per_trigger))
-    writer = tx.unionByName(tr).writeStream.foreachBatch(lambda df, epoch: calls_batch(tables, store, df, epoch))
+    with store.atomically():
+        changed = _renew_catalog(tables, store, opts or RunOptions())
+        if changed is not None and not changed.isEmpty():
+            theirs = changed.withColumnRenamed("contract_address", "to_address")
+            calls = scan_transactions(_taken(tables, store, TRANSACTIONS)).unionByName(
+                scan_traces(_taken(tables, store, TRACES))).join(theirs, "to_address", "left_semi")
+            if store.exists(RAW_CALLS):
+                store.merge(RAW_CALLS, remove_keys=theirs)
+                store.merge(DECODED_CALLS, remove_keys=changed)
+            _reconcile(store, materialize(_candidates(calls, store.read(CATALOG))))
+
+    def stream(source: str, scan) -> DataFrame:
+        return scan(_read_stream(tables, source, files_per_batch), "file").withColumn("source", F.lit(source))
+    writer = stream(TRANSACTIONS, scan_transactions).unionByName(stream(TRACES, scan_traces)).writeStream.foreachBatch(
+        lambda df, epoch: calls_batch(store, df, epoch))
     _run(writer, store.path("_checkpoints/stream_calls"))
     if not store.exists(DECODED_CALLS):
-        return tables.spark.createDataFrame([], decode_all_calls(tables.transactions, tables.traces,
-                                                                 store.read(CATALOG)).schema)
+        return decode_all_calls(tables.transactions.limit(0), tables.traces.limit(0), store.read(CATALOG))
     return store.read(DECODED_CALLS).drop("block_range")
 
 

@@ -57,7 +57,7 @@ def test_batches_in_any_split_and_replays(spark, data_dir, tmp_path):
     tr_a, tr_b = scan_traces(tables.traces).randomSplit([0.5, 0.5], seed=7)
     # Traces often arrive after their transactions; failed ones must still flip success.
     for epoch, part in enumerate([tx_a, tr_a.unionByName(tx_b), tr_b, tr_b]):
-        calls_batch(tables, calls, part, epoch)
+        calls_batch(calls, part, epoch)
     want = batch_store.read(DECODED_CALLS).drop("block_range")
     assert _rows(calls.read(DECODED_CALLS).select(*want.columns)) == _rows(want)
     assert F is not None
@@ -74,5 +74,5 @@ def test_batch_without_catalog_calls_changes_nothing(spark, data_dir, tmp_path):
     store.overwrite(CATALOG, plan_catalog(tables, RunOptions()).published())
     # A batch of plain value transfers only, which call no function.
     plain = scan_transactions(tables.transactions).filter("input = '0x'")
-    calls_batch(tables, store, plain, 0)
+    calls_batch(store, plain, 0)
     assert not store.exists(DECODED_CALLS)
