@@ -238,12 +238,10 @@ def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
     memory), so every derived table (gate, rejects, published entries,
     manifest) reuses them instead of parsing and hashing again.
     """
-    parsed = parse_abis(pairs)
-    if materialize:
-        # Small inputs reused by the rejects and summary: kept in memory (recomputed
-        # deterministically if an executor is lost); the entries are written out below.
-        pairs = pairs.persist()
-        parsed = parse_abis(pairs).persist()
+    # Small inputs reused by the rejects and summary: kept in memory (recomputed
+    # deterministically if an executor is lost).
+    pairs = pairs.persist()
+    parsed = parse_abis(pairs).persist()
     per_abi = with_selectors(abi_entry_rows(parsed))
     keyed = pairs.select("contract_address", F.sha2(F.col("abi"), 256).alias("abi_hash")).filter(
         F.col("abi_hash").isNotNull()).distinct()
@@ -251,8 +249,7 @@ def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
     view_name = F.concat_ws("_", F.lit(namespace), F.col("contract_address"), F.col("kind"), F.col("name"))
     entries = entries.withColumn("view_name", view_name).withColumn(
         "name_bytes", F.octet_length("view_name").cast("int"))
-    if materialize:
-        entries = _materialize(entries)
+    entries = _materialize(entries) if materialize else entries.persist()
     return Catalog(pairs, parsed, entries, namespace, name_limit)
 
 
