@@ -56,49 +56,53 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def marking_words(present: np.ndarray, toxic: np.ndarray, words: np.ndarray, size: int,
                   lift: float = 2.0, deviations: float = 4.0) -> np.ndarray:
     """Vocabulary entries clearly more common in toxic texts: by ``lift``, and by ``deviations`` of the difference."""
-    n1, n0 = toxic.sum(), (1 - toxic).sum()
-    with1 = np.bincount(words[toxic[present] == 1], minlength=size) / max(n1, 1)
-    with0 = np.bincount(words[toxic[present] == 0], minlength=size) / max(n0, 1)
+    n1, n0, at = toxic.sum(), (~toxic).sum(), toxic[present]
+    with1 = np.bincount(words[at], minlength=size) / max(n1, 1)
+    with0 = np.bincount(words[~at], minlength=size) / max(n0, 1)
     share = (with1 * n1 + with0 * n0) / max(n1 + n0, 1)
     error = np.sqrt(share * (1 - share) * (1 / max(n1, 1) + 1 / max(n0, 1))) + 1e-12
     return np.flatnonzero((with1 >= lift * with0) & (with1 - with0 >= deviations * error))
 
 
-def fit(x: np.ndarray, grade: np.ndarray, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending thresholds of greatest likelihood, by Adam; ``x`` has a column for each word."""
+def fit(rows: np.ndarray, words: np.ndarray, size: int, grade: np.ndarray,
+        decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of ``size`` words and ascending thresholds of greatest likelihood, by Adam.
+
+    Text ``rows[k]`` holds word ``words[k]``.
+    """
     n, top = len(grade), int(grade.max())
     # The first threshold, then logarithms of the steps between them, keep their order.
-    p = np.concatenate([np.zeros(x.shape[1]), [1.0], np.zeros(top - 1)])
+    p = np.concatenate([np.zeros(size), [1.0], np.zeros(top - 1)])
     mean, square = np.zeros_like(p), np.zeros_like(p)
     for step in range(1, STEPS + 1):
-        w, first, gaps = p[:x.shape[1]], p[x.shape[1]], np.exp(p[x.shape[1] + 1:])
+        w, first, gaps = p[:size], p[size], np.exp(p[size + 1:])
         cuts = first + np.concatenate([[0.0], np.cumsum(gaps)])
-        above = np.column_stack([np.ones(n), _sigmoid((x @ w)[:, None] - cuts), np.zeros(n)])
+        total = np.bincount(rows, w[words], minlength=n)
+        above = np.column_stack([np.ones(n), _sigmoid(total[:, None] - cuts), np.zeros(n)])
         likely = np.maximum(above[np.arange(n), grade] - above[np.arange(n), grade + 1], 1e-12)
         slope = above * (1 - above)                       # of P(grade > k) by the total weight
         upper, lower = slope[np.arange(n), grade] / likely, slope[np.arange(n), grade + 1] / likely
         by_cut = np.array([upper[grade == k + 1].sum() - lower[grade == k].sum() for k in range(top)]) / n
-        back = np.concatenate([-(x.T @ (upper - lower)) / n + decay * w, [by_cut.sum()],
+        back = np.concatenate([-np.bincount(words, (upper - lower)[rows], minlength=size) / n + decay * w, [by_cut.sum()],
                                gaps * np.cumsum(by_cut[::-1])[::-1][1:]])
         mean, square = 0.9 * mean + 0.1 * back, 0.999 * square + 0.001 * back ** 2
         p = p - 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    first, gaps = p[x.shape[1]], np.exp(p[x.shape[1] + 1:])
-    return p[:x.shape[1]], first + np.concatenate([[0.0], np.cumsum(gaps)])
+    first, gaps = p[size], np.exp(p[size + 1:])
+    return p[:size], first + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """A model of ``labels.toxic`` from at most ``rows`` labelled texts; fold 0 is left out."""
     s = labelled.draw(docs, labels, "toxic", rows, VOCABULARY, word_parts)
-    marks = marking_words(s.rows, s.label, s.words, len(s.vocabulary))
+    marks = marking_words(s.rows, s.label == 1, s.words, len(s.vocabulary))
     column = np.full(len(s.vocabulary), -1)
     column[marks] = np.arange(len(marks))
     at = column[s.words] >= 0
-    x = np.zeros((len(s.label), len(marks)))
-    x[s.rows[at], column[s.words[at]]] = 1
+    rows, words = s.rows[at], column[s.words[at]]
     if not len(marks) or len(set(s.label)) < 2:
         return SeverityModel({}, np.full(GRADES, np.inf))
-    grade = np.where(s.label == 1, np.clip(x.sum(axis=1), 1, GRADES), 0).astype(int)
-    weights, thresholds = fit(x, grade)
+    grade = np.where(s.label == 1, np.clip(np.bincount(rows, minlength=len(s.label)), 1, GRADES), 0).astype(int)
+    weights, thresholds = fit(rows, words, len(marks), grade)
     names = {i: w for w, i in s.vocabulary.items()}
     return SeverityModel({names[i]: float(w) for i, w in zip(marks, weights)}, thresholds)
 
