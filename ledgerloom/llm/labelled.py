@@ -45,11 +45,12 @@ class Sample:
 
 
 def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int, features: Features,
-         backoff: Backoff = None, min_docs: int = 10) -> Sample:
+         backoff: Backoff = None, min_docs: int = 10, wanted: Callable | None = None) -> Sample:
     """At most ``rows`` labelled rows outside fold 0, spread by a hash of their id.
 
     The vocabulary has at most ``entries`` features, those in most texts of the sample,
-    and none in fewer than ``min_docs`` of them.
+    and none in fewer than ``min_docs`` of them.  ``wanted`` may choose among them: it gets how many
+    texts hold each feature, how many of these have label 1, and both numbers for all texts.
     """
     chosen = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & (fold() != 0))
               .groupBy(F.col("doc_id").alias("id")).agg(F.max(label).cast("int").alias("label"))
@@ -58,17 +59,27 @@ def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
 
     def holders(batches):
-        total: Counter = Counter()
+        total, marked = Counter(), Counter()
         for batch in batches:
-            for text in batch["text"]:
+            for text, positive in zip(batch["text"], batch["label"].to_pylist()):
                 own = set(features(text.as_py() or ""))
-                total.update(own | set(map(backoff, own)) if backoff else own)
+                own |= set(map(backoff, own)) if backoff else set()
+                own.add("")  # stands for all texts
+                total.update(own)
+                if positive:
+                    marked.update(own)
         for part in (list(total.items())[i:i + 50_000] for i in range(0, len(total), 50_000)):
-            yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in part], pa.string()),
-                                              pa.array([n for _, n in part], pa.int64())], ["token", "n"])
-    common = (texts.select("text").mapInArrow(holders, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-              .filter(F.col("n") >= min_docs).orderBy(F.desc("n"), "token").limit(entries).collect())
-    vocabulary = {r.token: i for i, r in enumerate(common)}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([t for t, _ in part], pa.string()), pa.array([n for _, n in part], pa.int64()),
+                 pa.array([marked[t] for t, _ in part], pa.int64())], ["token", "n", "marked"])
+    common = (texts.select("text", "label").mapInArrow(holders, "token string, n long, marked long").groupBy("token")
+              .agg(F.sum("n").alias("n"), F.sum("marked").alias("marked"))
+              .filter((F.col("n") >= min_docs) | (F.col("token") == ""))
+              .orderBy(F.desc("n"), "token").limit(entries + 1).collect())
+    if wanted is not None and common:
+        n, marked = (np.array([r[i] for r in common]) for i in (1, 2))
+        common = [r for r, keep in zip(common, wanted(n, marked, n[0], marked[0])) if keep]
+    vocabulary = {t: i for i, t in enumerate(r.token for r in common if r.token)}
 
     def counts(batches):
         for batch in batches:

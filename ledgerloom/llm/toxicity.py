@@ -53,15 +53,17 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def marking_words(present: np.ndarray, toxic: np.ndarray, words: np.ndarray, size: int,
-                  lift: float = 2.0, deviations: float = 4.0) -> np.ndarray:
-    """Vocabulary entries clearly more common in toxic texts: by ``lift``, and by ``deviations`` of the difference."""
-    n1, n0, at = toxic.sum(), (~toxic).sum(), toxic[present]
-    with1 = np.bincount(words[at], minlength=size) / max(n1, 1)
-    with0 = np.bincount(words[~at], minlength=size) / max(n0, 1)
-    share = (with1 * n1 + with0 * n0) / max(n1 + n0, 1)
-    error = np.sqrt(share * (1 - share) * (1 / max(n1, 1) + 1 / max(n0, 1))) + 1e-12
-    return np.flatnonzero((with1 >= lift * with0) & (with1 - with0 >= deviations * error))
+def marks_toxicity(n: np.ndarray, toxic: np.ndarray, all_n: int, all_toxic: int,
+                   lift: float = 2.0, deviations: float = 4.0) -> np.ndarray:
+    """Which features are clearly more common in toxic texts: by ``lift``, and by ``deviations`` of the difference.
+
+    ``n`` texts hold each feature, ``toxic`` of them toxic ones.
+    """
+    n1, n0 = max(all_toxic, 1), max(all_n - all_toxic, 1)
+    share = n / all_n
+    error = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0)) + 1e-12
+    with1, with0 = toxic / n1, (n - toxic) / n0
+    return (with1 >= lift * with0) & (with1 - with0 >= deviations * error)
 
 
 def fit(rows: np.ndarray, words: np.ndarray, size: int, grade: np.ndarray,
@@ -93,18 +95,12 @@ def fit(rows: np.ndarray, words: np.ndarray, size: int, grade: np.ndarray,
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """A model of ``labels.toxic`` from at most ``rows`` labelled texts; fold 0 is left out."""
-    s = labelled.draw(docs, labels, "toxic", rows, VOCABULARY, word_parts)
-    marks = marking_words(s.rows, s.label == 1, s.words, len(s.vocabulary))
-    column = np.full(len(s.vocabulary), -1)
-    column[marks] = np.arange(len(marks))
-    at = column[s.words] >= 0
-    rows, words = s.rows[at], column[s.words[at]]
-    if not len(marks) or len(set(s.label)) < 2:
+    s = labelled.draw(docs, labels, "toxic", rows, VOCABULARY, word_parts, wanted=marks_toxicity)
+    if not s.vocabulary or len(set(s.label)) < 2:
         return SeverityModel({}, np.full(GRADES, np.inf))
-    grade = np.where(s.label == 1, np.clip(np.bincount(rows, minlength=len(s.label)), 1, GRADES), 0).astype(int)
-    weights, thresholds = fit(rows, words, len(marks), grade)
-    names = {i: w for w, i in s.vocabulary.items()}
-    return SeverityModel({names[i]: float(w) for i, w in zip(marks, weights)}, thresholds)
+    grade = np.where(s.label == 1, np.clip(np.bincount(s.rows, minlength=len(s.label)), 1, GRADES), 0).astype(int)
+    weights, thresholds = fit(s.rows, s.words, len(s.vocabulary), grade)
+    return SeverityModel(dict(zip(s.vocabulary, map(float, weights))), thresholds)
 
 
 def severity(model: SeverityModel, text: Column) -> Column:
