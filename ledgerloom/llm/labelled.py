@@ -89,7 +89,8 @@ def draw(docs: DataFrame, labels: DataFrame, label: str, rows: int, entries: int
                  pa.array([list(c.values()) for c in found], pa.list_(pa.int32()))], ["label", "fold", "words", "counts"])
     got = (texts.select("label", fold().alias("fold"), "text")
            .mapInArrow(counts, "label int, fold int, words array<int>, counts array<int>").toPandas())
-    flat = lambda c: np.concatenate([np.zeros(0, np.int32), *got.pop(c)])
+    # Empty lists arrive as arrays of floats.
+    flat = lambda c: np.concatenate([np.zeros(0, np.int32), *got.pop(c)]).astype(np.int32)
     sizes = got["words"].map(len).to_numpy(np.int64)
     return Sample(got["label"].to_numpy(np.int64), got["fold"].to_numpy(np.int64), vocabulary,
                   np.repeat(np.arange(len(got), dtype=np.int32), sizes), flat("words"), flat("counts"))
