@@ -123,9 +123,8 @@ def write_archives(pages: DataFrame, folder: str, segment_bytes: int = SEGMENT_B
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_batches(500) if isinstance(batch, pa.Table) else \
-                    [batch.slice(i, 500) for i in range(0, batch.num_rows, 500)]:
-                out = [r for p in row.to_pylist()
+            for start in range(0, batch.num_rows, 500):
+                out = [r for p in batch.slice(start, 500).to_pylist()
                        for r in page_records(p["page_id"], p["url"], p["html"], p["first_id"], date, segment_bytes)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
     # The text writer adds each record's last line feed and keeps all other bytes as they are.
