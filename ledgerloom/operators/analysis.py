@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.bignum import exact_total, limb_sums
 from ledgerloom.operators.contracts import distinct_contracts, list_items
-from ledgerloom.operators.events import topic0
+from ledgerloom.operators.events import event_entries, topic0
+from ledgerloom.operators.tokens import once
 
 # --- catalog views -------------------------------------------------------------------------------
 
@@ -70,12 +71,14 @@ def signature_lookup(logs: DataFrame, all_entries: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("signature")).alias("signatures"),
         F.collect_set(F.size(F.filter("args", lambda a: a["indexed"]))).alias("indexed_counts"))
     verified = all_entries.select(F.col("contract_address").alias("address")).distinct()
-    rows = (logs.select(F.lower("address").alias("address"), topic0().alias("topic0"),
-                        F.when(F.col("topics") == "", 0).otherwise(F.size(F.split("topics", ","))).alias("n_topics"))
-            .join(verified, "address", "left_anti")
+    topics = F.when(F.col("topics") == "", 0).otherwise(F.size(F.split("topics", ",")))
+    # Counted before the joins, so that a busy address is a few rows by then.
+    counts = logs.groupBy(F.lower("address").alias("address"), topic0().alias("topic0"), topics.alias("n_topics")).agg(
+        F.count(F.lit(1)).alias("n"))
+    rows = (counts.join(verified, "address", "left_anti")
             .join(known.withColumnRenamed("selector", "topic0"), "topic0"))
     return rows.groupBy("address", "topic0").agg(
-        F.count(F.lit(1)).alias("log_rows"),
+        F.sum("n").alias("log_rows"),
         F.first("signatures").alias("signatures"),
         F.bool_and(F.array_contains("indexed_counts", F.col("n_topics") - 1)).alias("fits"))
 
@@ -135,13 +138,17 @@ def duplicate_logs(logs: DataFrame) -> DataFrame:
     dups = logs.join(dup_keys, key, "left_semi")
     return dups.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
-        (F.size(F.collect_set(F.struct(*[F.col(c) for c in logs.columns]))) == 1).alias("identical"))
+        F.min(F.struct(*logs.columns)).eqNullSafe(F.max(F.struct(*logs.columns))).alias("identical"))
+
 
+#: Binary logarithm of a sketch's registers: a standard error of 0.8 %. Sketches of few values stay small.
+SKETCH_SIZE = 14
 
-def approx_contract_activity(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
+
+def approx_contract_activity(logs: DataFrame) -> DataFrame:
     return logs.groupBy("address").agg(
         F.count(F.lit(1)).alias("log_rows"),
-        F.approx_count_distinct("transaction_hash", rsd).alias("distinct_transactions"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("transaction_hash", SKETCH_SIZE)).alias("distinct_transactions"))
 
 
 def allowlist_audit(contracts: DataFrame, address_lists: DataFrame) -> DataFrame:
@@ -202,34 +209,22 @@ def tx_trace_reconciliation(transactions: DataFrame, traces: DataFrame) -> DataF
 # --- decoded rows --------------------------------------------------------------------------------
 
 
-def _arg_rows(decoded: DataFrame, entries: DataFrame, kind: str, keep: list[str]) -> DataFrame:
-    ents = (entries.filter(F.col("kind") == kind)
-            .select("contract_address", "selector", F.col("name").alias("_entry_name"), "args",
-                    "abi_hash", "entry_pos")
-            .withColumn("_r", F.row_number().over(
-                Window.partitionBy("contract_address", "selector").orderBy("abi_hash", "entry_pos")))
-            .filter("_r = 1").drop("_r", "abi_hash", "entry_pos", "_entry_name"))
-    ok = decoded.filter(F.col("decode_error").isNull())
-    rows = ok.join(ents, ["contract_address", "selector"]).select(
-        *keep, F.posexplode("args").alias("arg_pos", "a"), "args_map")
-    return rows
+def _arg_rows(decoded: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per argument of rows decoded with ``keep_layout``."""
+    rows = decoded.filter(F.col("decode_error").isNull()).select(
+        *keep, "args", F.posexplode(F.from_json("entry_layout", "array<array<string>>")).alias("arg_pos", "a"))
+    return rows.select(*keep, F.col("arg_pos").cast("int").alias("arg_pos"), F.col("a")[0].alias("arg_name"),
+                       F.col("a")[1].alias("arg_type"), F.coalesce(F.col("a")[2] == "true", F.lit(False)).alias("indexed"),
+                       F.element_at("args", F.col("a")[0]).alias("value"))
 
 
-def decode_event_args(events: DataFrame, entries: DataFrame) -> DataFrame:
-    keep = ["contract_address", "evt_block_number", "evt_tx_hash", "evt_index", "name"]
-    rows = _arg_rows(events.withColumnRenamed("args", "args_map"), entries, "evt", keep)
-    key = F.expr("substring(a.column, 5)")
-    return rows.select(*keep, F.col("arg_pos").cast("int").alias("arg_pos"), key.alias("arg_name"),
-                       F.col("a.type").alias("arg_type"), F.coalesce(F.col("a.indexed"), F.lit(False)).alias("indexed"),
-                       F.element_at("args_map", key).alias("value"))
+def decode_event_args(events: DataFrame) -> DataFrame:
+    return _arg_rows(events, ["contract_address", "evt_block_number", "evt_tx_hash", "evt_index", "name"])
 
 
-def decode_call_args(calls: DataFrame, entries: DataFrame) -> DataFrame:
-    keep = ["contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name"]
-    rows = _arg_rows(calls.withColumnRenamed("args", "args_map"), entries, "fn", keep)
-    key = F.expr("substring(a.column, 5)")
-    return rows.select(*keep, F.col("arg_pos").cast("int").alias("arg_pos"), key.alias("arg_name"),
-                       F.col("a.type").alias("arg_type"), F.element_at("args_map", key).alias("value"))
+def decode_call_args(calls: DataFrame) -> DataFrame:
+    return _arg_rows(calls, ["contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name"]).drop(
+        "indexed")
 
 
 def decode_failures(events: DataFrame, calls: DataFrame) -> DataFrame:
@@ -264,12 +259,11 @@ def _elsewhere(addr_col: str) -> F.Column:
 
 def unknown_event_hashes(logs: DataFrame, published: DataFrame, all_entries: DataFrame) -> DataFrame:
     pub = published.filter(F.col("kind") == "evt")
-    addrs = published.select(F.col("contract_address").alias("address")).distinct()
-    rows = (logs.select("address", topic0().alias("topic0")).join(addrs, "address", "left_semi")
-            .join(pub.select(F.col("contract_address").alias("address"), F.col("selector").alias("topic0")),
-                  ["address", "topic0"], "left_anti"))
-    counts = rows.groupBy(F.col("address").alias("contract_address"), "topic0").agg(
-        F.count(F.lit(1)).alias("log_rows"))
+    addrs = published.select("contract_address").distinct()
+    counts = (logs.groupBy(F.col("address").alias("contract_address"), topic0().alias("topic0"))
+              .agg(F.count(F.lit(1)).alias("log_rows")).join(addrs, "contract_address", "left_semi")
+              .join(pub.select("contract_address", F.col("selector").alias("topic0")), ["contract_address", "topic0"],
+                    "left_anti"))
     known = _known_elsewhere(all_entries, "evt").withColumnRenamed("selector", "topic0")
     return counts.join(known, "topic0", "left").select(
         "contract_address", "topic0", "log_rows", _elsewhere("contract_address").alias("known_elsewhere"))
@@ -277,15 +271,14 @@ def unknown_event_hashes(logs: DataFrame, published: DataFrame, all_entries: Dat
 
 def unknown_selectors(transactions: DataFrame, traces: DataFrame, published: DataFrame,
                       all_entries: DataFrame) -> DataFrame:
-    addrs = published.select(F.col("contract_address").alias("to_address")).distinct()
-    pub = published.filter(F.col("kind") == "fn").select(
-        F.col("contract_address").alias("to_address"), "selector")
+    addrs = published.select("contract_address").distinct()
+    pub = published.filter(F.col("kind") == "fn").select("contract_address", "selector")
     calls = (transactions.select("to_address", "input", F.lit(1).alias("tx"), F.lit(0).alias("tr"))
              .unionByName(traces.select("to_address", "input", F.lit(0).alias("tx"), F.lit(1).alias("tr")))
-             .filter(F.length("input") >= 10).withColumn("selector", F.substring("input", 1, 10))
-             .join(addrs, "to_address", "left_semi").join(pub, ["to_address", "selector"], "left_anti"))
-    counts = calls.groupBy(F.col("to_address").alias("contract_address"), "selector").agg(
-        F.sum("tx").cast("long").alias("tx_rows"), F.sum("tr").cast("long").alias("trace_rows"))
+             .filter(F.length("input") >= 10))
+    counts = (calls.groupBy(F.col("to_address").alias("contract_address"), F.substring("input", 1, 10).alias("selector"))
+              .agg(F.sum("tx").alias("tx_rows"), F.sum("tr").alias("trace_rows"))
+              .join(addrs, "contract_address", "left_semi").join(pub, ["contract_address", "selector"], "left_anti"))
     known = _known_elsewhere(all_entries, "fn")
     return counts.join(known, "selector", "left").select(
         "contract_address", "selector", "tx_rows", "trace_rows",
@@ -298,34 +291,7 @@ def call_failure_rates(calls: DataFrame) -> DataFrame:
             .withColumn("failure_rate", (F.col("failures") / F.col("calls")).cast("double")))
 
 
-# --- token flows from decoded events --------------------------------------------------------------
-
-TRANSFER_SIGNATURE = "Transfer(address,address,uint256)"
-APPROVAL_SIGNATURE = "Approval(address,address,uint256)"
-
-
-def _keys(entries: DataFrame, signature: str, value_indexed: bool | None) -> DataFrame:
-    """Entries of ``signature`` whose first two arguments are indexed, with their map keys."""
-    cond = (F.col("kind") == "evt") & (F.col("signature") == signature) \
-        & F.coalesce(F.get("args", 0)["indexed"], F.lit(False)) & F.coalesce(F.get("args", 1)["indexed"], F.lit(False))
-    if value_indexed is False:
-        cond = cond & ~F.coalesce(F.get("args", 2)["indexed"], F.lit(False))
-    return (entries.filter(cond).select(
-        "contract_address", "selector",
-        F.expr("substring(get(args, 0).column, 5)").alias("k0"),
-        F.expr("substring(get(args, 1).column, 5)").alias("k1"),
-        F.expr("substring(get(args, 2).column, 5)").alias("k2"))
-        .dropDuplicates(["contract_address", "selector"]))
-
-
-def fungible_transfers(events: DataFrame, entries: DataFrame) -> DataFrame:
-    keys = _keys(entries, TRANSFER_SIGNATURE, False)
-    return (events.filter(F.col("decode_error").isNull()).join(keys, ["contract_address", "selector"])
-            .select("contract_address", "evt_block_number", "evt_index",
-                    F.element_at("args", F.col("k0")).alias("sender"),
-                    F.element_at("args", F.col("k1")).alias("receiver"),
-                    F.element_at("args", F.col("k2")).alias("value")))
-
+# --- token flows --------------------------------------------------------------
 
 def transfer_totals(transfers: DataFrame) -> DataFrame:
     agg = transfers.groupBy("contract_address").agg(
@@ -351,11 +317,17 @@ def holder_balances(transfers: DataFrame) -> DataFrame:
                       "transfers_in", "transfers_out")
 
 
-def approx_distinct_holders(transfers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def balances_at(transfers: DataFrame, block: int) -> DataFrame:
+    """Exact balance of every holder after ``block``; a log that was delivered twice moves tokens once."""
+    until = once(transfers.filter(F.col("evt_block_number") <= block))
+    return holder_balances(until).select("contract_address", "holder", F.col("net").alias("balance"))
+
+
+def approx_distinct_holders(transfers: DataFrame) -> DataFrame:
     legs = holder_flows(transfers)
     return legs.groupBy("contract_address").agg(
         (F.count(F.lit(1)) / 2).cast("long").alias("transfers"),
-        F.approx_count_distinct("holder", rsd).alias("holders"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("holder", SKETCH_SIZE)).alias("holders"))
 
 
 def approx_transfer_quantiles(transfers: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -365,19 +337,14 @@ def approx_transfer_quantiles(transfers: DataFrame, accuracy: int = 10000) -> Da
         F.col("q")[2].alias("p99"))
 
 
-def latest_allowances(events: DataFrame, entries: DataFrame) -> DataFrame:
-    keys = _keys(entries, APPROVAL_SIGNATURE, None)
-    rows = (events.filter(F.col("decode_error").isNull()).join(keys, ["contract_address", "selector"])
-            .select("contract_address", F.element_at("args", F.col("k0")).alias("owner"),
-                    F.element_at("args", F.col("k1")).alias("spender"),
-                    F.struct("evt_block_number", "evt_index", F.element_at("args", F.col("k2")).alias("value"))
-                    .alias("pos")))
-    last = rows.groupBy("contract_address", "owner", "spender").agg(F.max("pos").alias("pos"))
+def latest_allowances(approvals: DataFrame) -> DataFrame:
+    last = approvals.groupBy("contract_address", "owner", "spender").agg(
+        F.max(F.struct("evt_block_number", "evt_index", "value")).alias("pos"))
     return last.select("contract_address", "owner", "spender", "pos.value", "pos.evt_block_number",
                        "pos.evt_index")
 
 
-def sample_decoded_rows(events: DataFrame, k: int = 10, salt_buckets: int = 32, seed: int = 17) -> DataFrame:
+def sample_per_entry(events: DataFrame, k: int = 10, salt_buckets: int = 32, seed: int = 17) -> DataFrame:
     """Uniform sample of min(k, n) rows per entry.
 
     Each row draws a uniform key; the k smallest keys per entry are the
@@ -474,16 +441,16 @@ FROM a
 def event_counts_by_day(logs: DataFrame, entries: DataFrame) -> DataFrame:
     """Matched logs per published event and UTC day, without decoding payloads.
 
-    Only the address, first topic and timestamp are read; the catalog side is
-    small and partial aggregation runs before the shuffle.
+    Only the address, first topic and timestamp are read, and logs are counted
+    before they meet the catalog.
     """
-    from ledgerloom.operators.events import event_entries
-    ents = event_entries(entries).select(F.col("contract_address").alias("address"), "selector", "name")
-    rows = logs.select("address", topic0().alias("selector"), "block_timestamp").join(ents, ["address", "selector"])
+    ents = event_entries(entries).select("contract_address", "selector", "name")
     # Days are UTC whatever the session time zone: whole days since the epoch.
     day = F.date_from_unix_date(F.floor(F.unix_seconds("block_timestamp") / 86400).cast("int"))
-    return rows.groupBy(F.col("address").alias("contract_address"), "name", day.alias("day")).agg(
-        F.count(F.lit(1)).alias("logs"))
+    counts = logs.groupBy(F.col("address").alias("contract_address"), topic0().alias("selector"), day.alias("day")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return (counts.join(ents, ["contract_address", "selector"]).groupBy("contract_address", "name", "day")
+            .agg(F.sum("n").alias("logs")))
 
 
 def call_success_by_selector(calls: DataFrame) -> DataFrame:
@@ -492,3 +459,25 @@ def call_success_by_selector(calls: DataFrame) -> DataFrame:
             .agg(F.countDistinct("contract_address").alias("contracts"), F.count(F.lit(1)).alias("calls"),
                  F.count_if(~F.col("success")).alias("failures"))
             .withColumn("failure_rate", (F.col("failures") / F.col("calls")).cast("double")))
+
+
+def decoded_transactions(events: DataFrame, calls: DataFrame) -> DataFrame:
+    """One row per transaction with its decoded calls and events, in order; copies of a log count once."""
+    call = F.struct("contract_address", "selector", "name", "success", "args")
+    event = F.struct("contract_address", "evt_index", "name", "args")
+    key = ["txn_hash", "txn_block_number"]
+    parts = calls.select(*key, call.alias("call")).unionByName(
+        events.select(F.col("evt_tx_hash").alias("txn_hash"), F.col("evt_block_number").alias("txn_block_number"),
+                      event.alias("event")), allowMissingColumns=True)
+
+    def ordered(items: F.Column, *by: str) -> F.Column:
+        # Maps have no order, so elements are compared by these fields alone.
+        def compare(a, b):
+            x, y = F.struct(*[a[c] for c in by]), F.struct(*[b[c] for c in by])
+            return F.when(x < y, -1).when(x > y, 1).otherwise(0)
+        return F.array_sort(items, compare)
+    rows = parts.groupBy(*key).agg(
+        ordered(F.collect_list("call"), "contract_address", "selector").alias("calls"),
+        ordered(F.collect_list("event"), "evt_index").alias("events"))
+    first = F.filter("events", lambda e, i: (i == 0) | (e["evt_index"] != F.get("events", i - 1)["evt_index"]))
+    return rows.select(*key, F.transform("calls", lambda c: c.dropFields("selector")).alias("calls"), first.alias("events"))

@@ -67,9 +67,15 @@ def reconciled_calls(transactions: DataFrame, traces: DataFrame, catalog_entries
     return first_call_per_txn(matched, CALL_KEY)
 
 
-def decode_all_calls(transactions: DataFrame, traces: DataFrame, catalog_entries: DataFrame) -> DataFrame:
-    """Every reconciled call to a catalog function, decoded (failed calls too)."""
+def decode_all_calls(transactions: DataFrame, traces: DataFrame, catalog_entries: DataFrame,
+                     keep_layout: bool = False) -> DataFrame:
+    """Every reconciled call to a catalog function, decoded (failed calls too).
+
+    ``keep_layout`` adds each row's arguments as ``entry_layout``.
+    """
     kept = reconciled_calls(transactions, traces, catalog_entries)
-    rows = kept.select("contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name",
-                       "selector", "layout", F.col("input").alias("payload"))
-    return decode_rows(rows, "fn").select(*CALL_COLUMNS)
+    more = ["entry_layout"] if keep_layout else []
+    rows = kept.withColumn("entry_layout", F.col("layout")).select(
+        "contract_address", "txn_block_number", "txn_hash", "txn_index", "success", "name", "selector", "layout",
+        F.col("input").alias("payload"), *more)
+    return decode_rows(rows, "fn").select(*CALL_COLUMNS, *more)

@@ -46,8 +46,8 @@ def event_entries(catalog_entries: DataFrame) -> DataFrame:
             .select("contract_address", "selector", "name", entry_layout("args").alias("layout")))
 
 
-def decode_all_events(logs: DataFrame, catalog_entries: DataFrame) -> DataFrame:
-    """Every log matching a catalog event at its own address, decoded.
+def matched_events(logs: DataFrame, catalog_entries: DataFrame) -> DataFrame:
+    """Every log matching a catalog event at its own address, with what decoding it needs.
 
     Matching is on address and hash together, never the hash alone: the same
     hash may carry different indexed arguments at different contracts.  The
@@ -57,11 +57,22 @@ def decode_all_events(logs: DataFrame, catalog_entries: DataFrame) -> DataFrame:
     entries = event_entries(catalog_entries).withColumnRenamed("contract_address", "address")
     logs = scan_logs(logs).withColumn("selector", topic0())
     matched = logs.join(entries, ["address", "selector"], "inner")
-    rows = matched.select(
+    return matched.select(
         F.col("address").alias("contract_address"),
         F.col("block_number").alias("evt_block_number"),
         F.col("transaction_hash").alias("evt_tx_hash"),
         F.col("log_index").alias("evt_index"),
         "name", "selector", "layout", "topics", F.col("data").alias("payload"),
     )
-    return decode_rows(rows, "evt").select(*EVENT_COLUMNS)
+
+
+def decode_events(matched: DataFrame, keep_layout: bool = False) -> DataFrame:
+    """Decode the result of `matched_events`; ``keep_layout`` adds each row's arguments as ``entry_layout``."""
+    if keep_layout:
+        return decode_rows(matched.withColumn("entry_layout", F.col("layout")), "evt").select(*EVENT_COLUMNS, "entry_layout")
+    return decode_rows(matched, "evt").select(*EVENT_COLUMNS)
+
+
+def decode_all_events(logs: DataFrame, catalog_entries: DataFrame, keep_layout: bool = False) -> DataFrame:
+    """Every log matching a catalog event at its own address, decoded."""
+    return decode_events(matched_events(logs, catalog_entries), keep_layout)

@@ -17,6 +17,8 @@ from ledgerloom.operators.calls import decode_all_calls as _decode_calls
 from ledgerloom.operators.calls import reconciled_calls
 from ledgerloom.operators.catalog import ENTRY_COLUMNS, build_catalog
 from ledgerloom.operators.events import decode_all_events as _decode_events
+from ledgerloom.operators.events import decode_events, matched_events
+from ledgerloom.operators import tokens
 from ledgerloom.operators.quality import SOURCES, violation_counts, with_reasons
 from ledgerloom.plans import producer as P
 from ledgerloom.plans import typed
@@ -182,14 +184,21 @@ def decode_all_calls(spark, root):
     return _store(spark, root).overwrite(DECODED_CALLS, _calls(spark, root)).drop("block_range")
 
 
+def _event_args(spark, root, entries) -> DataFrame:
+    return A.decode_event_args(_decode_events(_tables(spark, root).logs, entries, keep_layout=True))
+
+
+def _call_args(spark, root, entries) -> DataFrame:
+    t = _tables(spark, root)
+    return A.decode_call_args(_decode_calls(t.transactions, t.traces, entries, keep_layout=True))
+
+
 def decode_event_args(spark, root):
-    entries = _published_entries(spark, root)
-    return A.decode_event_args(_events(spark, root, entries), entries)
+    return _event_args(spark, root, _published_entries(spark, root))
 
 
 def decode_call_args(spark, root):
-    entries = _published_entries(spark, root)
-    return A.decode_call_args(_calls(spark, root, entries), entries)
+    return _call_args(spark, root, _published_entries(spark, root))
 
 
 def decode_failures(spark, root):
@@ -226,14 +235,8 @@ def failure_reasons(spark, root):
     return A.failure_reasons(_tables(spark, root).traces)
 
 
-def _entries_of(spark, root, *signatures: str) -> DataFrame:
-    """Published events with these signatures: only their logs are matched and decoded."""
-    return _published_entries(spark, root).filter((F.col("kind") == "evt") & F.col("signature").isin(*signatures))
-
-
 def _transfers(spark, root):
-    entries = _entries_of(spark, root, A.TRANSFER_SIGNATURE)
-    return A.fungible_transfers(_events(spark, root, entries), entries)
+    return tokens.fungible_transfers(_tables(spark, root).logs, _published_entries(spark, root))
 
 
 def transfer_totals(spark, root):
@@ -245,8 +248,28 @@ def holder_balances(spark, root):
 
 
 def latest_allowances(spark, root):
-    entries = _entries_of(spark, root, A.APPROVAL_SIGNATURE)
-    return A.latest_allowances(_events(spark, root, entries), entries)
+    return A.latest_allowances(tokens.approvals(_tables(spark, root).logs, _published_entries(spark, root)))
+
+
+def holder_snapshot_at_block(spark, root, block: int = 17_120_000):
+    """Exact token balances per holder once ``block`` is done."""
+    return A.balances_at(_transfers(spark, root), block)
+
+
+def collectible_ownership(spark, root):
+    """Who held each collectible token, from which transfer until which."""
+    return tokens.collectible_ownership(_tables(spark, root).logs, _published_entries(spark, root))
+
+
+def pool_daily_prices(spark, root):
+    """Daily prices and volumes of every exchange pool."""
+    return tokens.pool_daily_prices(_tables(spark, root).logs, _published_entries(spark, root))
+
+
+def decoded_transactions(spark, root):
+    """Each transaction with the published functions it called and the published events it emitted."""
+    entries = _published_entries(spark, root)
+    return A.decoded_transactions(_events(spark, root, entries), _calls(spark, root, entries))
 
 
 def approx_distinct_holders(spark, root):
@@ -258,7 +281,8 @@ def approx_transfer_quantiles(spark, root):
 
 
 def sample_decoded_rows(spark, root, k: int = 10):
-    return A.sample_decoded_rows(_events(spark, root), k)
+    """Up to ``k`` random rows per published event; only these are decoded."""
+    return decode_events(A.sample_per_entry(matched_events(_tables(spark, root).logs, _published_entries(spark, root)), k))
 
 
 def trace_only_calls(spark, root):
@@ -492,52 +516,43 @@ def call_order(spark, root, name: str = "transfer"):
     return call_table(spark, root, name=name).withColumn("position", F.monotonically_increasing_id())
 
 
-def _arg_family(spark, root, family):
-    from ledgerloom.functions.codec import parse_type
-    entries = _published_entries(spark, root)
-    evt = A.decode_event_args(_events(spark, root, entries), entries).select(
+def _arg_family(spark, root, family) -> DataFrame:
+    """Decoded arguments whose type ``family`` accepts; entries without any are not decoded."""
+    entries = _published_entries(spark, root).filter(F.exists("args", lambda a: family(a["type"])))
+    evt = _event_args(spark, root, entries).select(
         F.lit("evt").alias("kind"), "contract_address", F.col("evt_block_number").alias("block_number"),
         F.col("evt_tx_hash").alias("tx_hash"), F.col("evt_index").alias("position"), "name", "arg_pos", "arg_name",
         "arg_type", "value")
-    fn = A.decode_call_args(_calls(spark, root, entries), entries).select(
+    fn = _call_args(spark, root, entries).select(
         F.lit("fn").alias("kind"), "contract_address", F.col("txn_block_number").alias("block_number"),
         F.col("txn_hash").alias("tx_hash"), F.col("txn_index").alias("position"), "name", "arg_pos", "arg_name",
         "arg_type", "value")
-    types = [r["arg_type"] for r in A.abi_arguments(entries).select("arg_type").distinct().collect()]
-    wanted = [t for t in types if family(parse_type(t))]
-    return evt.unionByName(fn).filter(F.col("arg_type").isin(wanted))
+    return evt.unionByName(fn).filter(family(F.col("arg_type")))
 
 
-def _elem(node):
-    return node[0] == "elem"
+#: Integer types of 8 to 64 bits, and all integer types.
+NARROW_INTEGER = "u?int(8|16|24|32|40|48|56|64)"
+INTEGER = r"u?int\d+"
 
 
 def decode_static_args(spark, root):
     """Decoded address, bool, bytesN, function and integer arguments up to 64 bits."""
-    def family(node):
-        if not _elem(node) or node[1] in ("string", "bytes"):
-            return False
-        name = node[1]
-        if name.startswith(("uint", "int")):
-            return int(name.lstrip("uint")) <= 64
-        return True
-    return _arg_family(spark, root, family)
+    return _arg_family(spark, root, lambda t: t.rlike(rf"^(address|bool|function|bytes\d+|{NARROW_INTEGER})$"))
 
 
 def decode_wide_integers(spark, root):
     """Decoded integer arguments wider than 64 bits (exact base 10)."""
-    return _arg_family(spark, root, lambda n: _elem(n) and n[1].startswith(("uint", "int"))
-                       and int(n[1].lstrip("uint")) > 64)
+    return _arg_family(spark, root, lambda t: t.rlike(f"^{INTEGER}$") & ~t.rlike(f"^{NARROW_INTEGER}$"))
 
 
 def decode_dynamic_args(spark, root):
     """Decoded string and bytes arguments."""
-    return _arg_family(spark, root, lambda n: _elem(n) and n[1] in ("string", "bytes"))
+    return _arg_family(spark, root, lambda t: t.isin("string", "bytes"))
 
 
 def decode_nested_args(spark, root):
     """Decoded array and tuple arguments (compact JSON of element texts)."""
-    return _arg_family(spark, root, lambda n: not _elem(n))
+    return _arg_family(spark, root, lambda t: t.endswith("]") | t.endswith(")"))
 
 
 def stream_contracts(spark, root):

@@ -1,34 +1,147 @@
 """Token analyses checked against brute force over the decoded rows."""
 
+import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.keccak import keccak256_hex
 from ledgerloom.operators import analysis as A
+from ledgerloom.operators import tokens
+from ledgerloom.operators.events import decode_all_events
 from ledgerloom.plans import jobs
+from ledgerloom.sources.tables import ChainTables
 
 
 def _transfers(spark, root):
+    return tokens.fungible_transfers(ChainTables(spark, root).logs, jobs._published_entries(spark, root))
+
+
+def _bulk(spark, root, signature, names):
+    """Decoded rows of one signature as tuples, from the bulk decoder: flags, then position and arguments."""
     entries = jobs._published_entries(spark, root)
-    return A.fungible_transfers(jobs._events(spark, root, entries), entries)
+    events = decode_all_events(ChainTables(spark, root).logs, entries, keep_layout=True)
+    rows = []
+    for r in events.filter(F.col("selector") == keccak256_hex(signature)).collect():
+        if r["decode_error"] is None:
+            layout = json.loads(r["entry_layout"])
+            values = [r["args"][key] for key, _, _ in layout]
+            rows.append(([i == "true" for _, _, i in layout],
+                         {"at": (r["evt_block_number"], r["evt_index"], r["evt_tx_hash"]),
+                          "contract": r["contract_address"], **dict(zip(names, values))}))
+    return rows
+
+
+def _fungible(spark, root):
+    return [r for flags, r in _bulk(spark, root, tokens.TRANSFER_SIGNATURE, ["sender", "receiver", "value"])
+            if flags == [True, True, False]]
 
 
 def test_exact_totals_and_balances(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    transfers = _transfers(spark, root)
-    rows = transfers.collect()
-    want_total, want_net = defaultdict(int), defaultdict(int)
-    for r in rows:
-        v = int(r["value"])
-        want_total[r["contract_address"]] += v
-        want_net[(r["contract_address"], r["sender"])] -= v
-        want_net[(r["contract_address"], r["receiver"])] += v
-    got = {r["contract_address"]: r for r in A.transfer_totals(transfers).collect()}
-    assert {k: int(v["total_value"]) for k, v in got.items()} == dict(want_total)
-    assert all(v["total_value"] == str(want_total[k]) for k, v in got.items())
-    bal = {(r["contract_address"], r["holder"]): r["net"] for r in A.holder_balances(transfers).collect()}
-    assert bal == {k: str(v) for k, v in want_net.items()}
+    total, net = defaultdict(int), defaultdict(int)
+    sent, received = defaultdict(set), defaultdict(set)
+    count_in, count_out = Counter(), Counter()
+    for r in _fungible(spark, root):
+        c, v = r["contract"], int(r["value"])
+        total[c] += v
+        net[c, r["sender"]] -= v
+        net[c, r["receiver"]] += v
+        sent[c].add(r["sender"])
+        received[c].add(r["receiver"])
+        count_out[c, r["sender"]] += 1
+        count_in[c, r["receiver"]] += 1
+    assert total
+    got = {r["contract_address"]: (r["total_value"], r["senders"], r["receivers"])
+           for r in jobs.transfer_totals(spark, root).collect()}
+    assert got == {c: (str(v), len(sent[c]), len(received[c])) for c, v in total.items()}
+    balances = {(r["contract_address"], r["holder"]): (r["net"], r["transfers_in"], r["transfers_out"])
+                for r in jobs.holder_balances(spark, root).collect()}
+    assert balances == {k: (str(v), count_in[k], count_out[k]) for k, v in net.items()}
+
+
+def test_token_queries_decode_without_python(spark, data_dir):
+    plan = _transfers(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and "StringStartsWith(topics" in plan
+
+
+def test_balances_at_a_block(spark, data_dir):
+    root, block = f"{data_dir}/sf0.01", 17_120_000
+    net = defaultdict(int)
+    for r in {(r["at"][1:]): r for r in _fungible(spark, root) if r["at"][0] <= block}.values():
+        net[r["contract"], r["sender"]] -= int(r["value"])
+        net[r["contract"], r["receiver"]] += int(r["value"])
+    got = {(r["contract_address"], r["holder"]): r["balance"]
+           for r in jobs.holder_snapshot_at_block(spark, root, block).collect()}
+    assert net and got == {k: str(v) for k, v in net.items()}
+
+
+def test_collectible_ownership(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    moves = defaultdict(set)
+    for flags, r in _bulk(spark, root, tokens.TRANSFER_SIGNATURE, ["sender", "owner", "token"]):
+        if flags == [True] * 3:
+            moves[r["contract"], r["token"]].add((*r["at"], r["owner"]))
+    want = set()
+    for key, rows in moves.items():
+        periods = []
+        for row in sorted(rows):
+            if not periods or periods[-1][3] != row[3]:
+                periods.append(row)
+        for p, after in zip(periods, [*periods[1:], (None, None)]):
+            want.add((*key, p[3], *p[:3], *after[:2]))
+    assert want and {tuple(r) for r in jobs.collectible_ownership(spark, root).collect()} == want
+
+
+def test_pool_daily_prices(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    times = {(r["transaction_hash"], r["log_index"]): r["s"] for r in ChainTables(spark, root).logs.select(
+        "transaction_hash", "log_index", F.unix_seconds("block_timestamp").alias("s")).collect()}
+    names = ["sender", "recipient", "amount0", "amount1", "root", "liquidity", "tick"]
+    swaps = {r["at"]: r for _, r in _bulk(spark, root, tokens.SWAP_SIGNATURE, names)}
+    days = defaultdict(list)
+    for at in sorted(swaps):
+        days[swaps[at]["contract"], times[at[2], at[1]] // 86400].append(swaps[at])
+    got = {(r["contract_address"], (r["day"] - date(1970, 1, 1)).days): tuple(r)[2:]
+           for r in jobs.pool_daily_prices(spark, root).collect()}
+    assert days and got.keys() == days.keys()
+    for key, rows in days.items():
+        prices = [(int(r["root"]) / 2 ** 96) ** 2 for r in rows]
+        assert got[key][:4] == pytest.approx((prices[0], max(prices), min(prices), prices[-1]))
+        assert got[key][4:] == (len(rows), *(str(sum(abs(int(r[a])) for r in rows)) for a in ("amount0", "amount1")))
+
+
+def test_decoded_transactions(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    calls, events = defaultdict(list), defaultdict(dict)
+    for r in jobs._calls(spark, root).collect():
+        calls[r["txn_hash"], r["txn_block_number"]].append(
+            (r["contract_address"], r["selector"], r["name"], r["success"], r["args"]))
+    for r in jobs._events(spark, root).collect():
+        events[r["evt_tx_hash"], r["evt_block_number"]][r["evt_index"]] = (
+            r["contract_address"], r["evt_index"], r["name"], r["args"])
+    got = {(r[0], r[1]): (list(map(tuple, r["calls"])), list(map(tuple, r["events"])))
+           for r in jobs.decoded_transactions(spark, root).collect()}
+    assert got == {k: ([(c[0], *c[2:]) for c in sorted(calls.get(k, []), key=lambda c: c[:2])],
+                       [e for _, e in sorted(events.get(k, {}).items())]) for k in calls.keys() | events.keys()}
+
+
+def test_argument_rows_follow_each_entry(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    wide = jobs.decode_wide_integers(spark, root).collect()
+    static = jobs.decode_static_args(spark, root).collect()
+    texts = jobs.decode_dynamic_args(spark, root).collect()
+    nested = jobs.decode_nested_args(spark, root).collect()
+    everything = jobs.decode_event_args(spark, root).count() + jobs.decode_call_args(spark, root).count()
+    values = sum(len(r["args"]) for rows in (jobs._events(spark, root), jobs._calls(spark, root))
+                 for r in rows.filter("decode_error is null").collect())
+    assert len(wide) + len(static) + len(texts) + len(nested) == everything == values
+    assert all(int(r["arg_type"].lstrip("uint")) > 64 and str(int(r["value"])) == r["value"] for r in wide)
+    assert {r["arg_type"] for r in texts} <= {"string", "bytes"}
+    assert all(isinstance(json.loads(r["value"]), (list, dict)) for r in nested)
 
 
 def test_huge_values_sum_exactly(spark):
@@ -68,7 +181,7 @@ def test_sample_sizes(spark, data_dir):
     sizes = {(r["contract_address"], r["name"]): r["count"] for r in
              events.groupBy("contract_address", "name").count().collect()}
     got = {(r["contract_address"], r["name"]): r["count"] for r in
-           A.sample_decoded_rows(events, 10).groupBy("contract_address", "name").count().collect()}
+           jobs.sample_decoded_rows(spark, root, 10).groupBy("contract_address", "name").count().collect()}
     assert got == {k: min(10, n) for k, n in sizes.items()}
 
 
