@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.store import default_root
+from ledgerloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -123,8 +124,12 @@ def scan_versions(versions: DataFrame, ledger: str, rules=RULES, path: str = "do
 
     def valid(findings: Column) -> Column:
         return F.array_sort(F.array_distinct(F.filter(findings, lambda f: F.array_contains(current, f["rule"]))))
-    known = _ledger(spark, ledger).select("blob_id", valid(F.col("findings")).alias("findings"))
-    return paths.join(known, "blob_id", "left").select(F.col("path").alias(path), "blob_id", "findings")
+    # Written first, so that the join may split a text that very many paths share.
+    known = materialize(_ledger(spark, ledger).select("blob_id", valid(F.col("findings")).alias("found"))
+                        .filter(F.size("found") > 0))
+    none = F.array().cast(FINDINGS)
+    return paths.join(known, "blob_id", "left").select(
+        F.col("path").alias(path), "blob_id", F.coalesce("found", none).alias("findings"))
 
 
 def spans_text(findings: Column) -> Column:
