@@ -96,8 +96,10 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
     """(doc_id, the measures, base_failed, dropped, kept) of every row; dropped lists the boilerplate lines' hashes."""
     measured = materialize(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
                                        measures(F.col("text")).alias("m")).select("doc_id", "host", "m.*"))
+    # Written first, so that the join may split a line that very many documents carry.
+    shared = materialize(boilerplate(measured))
     cut = (measured.select("doc_id", "host", F.explode("lines").alias("l"))
-           .select("doc_id", "host", "l.line", "l.words").join(boilerplate(measured), ["host", "line"])
+           .select("doc_id", "host", "l.line", "l.words").join(shared, ["host", "line"])
            .distinct().groupBy(F.col("doc_id").alias("id"))
            .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("dropped")))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
