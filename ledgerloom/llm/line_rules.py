@@ -1,12 +1,12 @@
 """Quality rules, with lines removed that many documents of a host share.
 
 Lines are compared by the hash of their normalised text.  A line is boilerplate
-where enough different documents of its host carry it.  Documents count as
-different by their longest other line, so the copies of one page do not make
-its own text boilerplate.  A document that loses most of its words is rejected.
+where enough different documents of its host carry it.  Exact copies count as one
+document, so the copies of one page do not make its own text boilerplate.  A
+document that loses most of its words is rejected.
 
 Defined results: a null text counts as empty and fails; a null host is a host of
-its own; repeated rows count once; an empty table gives an empty result; other
+its own; repeated rows count once and get equal results, with or without an id; an empty table gives an empty result; other
 columns are ignored.
 """
 
@@ -23,15 +23,14 @@ from pyspark.sql import functions as F
 from ledgerloom.session import materialize
 
 MIN_WORDS = 50
-HOST_DOCUMENTS = 20      # a line in more different documents of a host is boilerplate,
-DIFFERENT_SHARE = 0.5    # if at least this share of the documents that carry it differ
+HOST_DOCUMENTS = 20      # a line in more different documents of a host is boilerplate
 LEFT_SHARE = 0.3         # a document must keep this share of its words
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\r\x0b\x0c"
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "lines array<struct<line:long,words:int,other:long>>")
+            "lines array<struct<line:long,words:int>>")
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -61,12 +60,10 @@ def measure(text: str | None) -> tuple:
     counts: Counter = Counter()
     for line, n in lines:
         counts[line_key(line)] += n
-    longest = [k for k, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:2]]
-    other = {longest[0]: longest[-1]} if longest else {}
     chars = len(text or "") - (len(data) - len(data.translate(None, _SPACES)))
     return (len(words), chars, len(data) - len(data.translate(None, _SYMBOLS)),
             len(lines) - len({line for line, _ in lines}), repeated_words(words),
-            [{"line": k, "words": n, "other": other.get(k, longest[0])} for k, n in counts.items()])
+            [{"line": k, "words": n} for k, n in counts.items()])
 
 
 def measures(text: Column) -> Column:
@@ -82,31 +79,40 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def host_name(host: str) -> Column:
+    return F.coalesce(F.col(host).cast("string"), F.lit(""))
+
+
 def boilerplate(measured: DataFrame) -> DataFrame:
     """(host, line) of lines that too many different documents of a host carry."""
-    lines = measured.select("host", "doc_id", F.explode("lines").alias("l")).select("host", "doc_id", "l.line", "l.other")
     # Counted in two steps, so that a line on every page of a host is summed before it moves.
-    carriers = lines.groupBy("host", "line", "other").agg(F.count("*").alias("n"))
-    return (carriers.groupBy("host", "line").agg(F.count("*").alias("different"), F.sum("n").alias("carriers"))
-            .filter((F.col("different") > HOST_DOCUMENTS) & (F.col("different") >= DIFFERENT_SHARE * F.col("carriers")))
-            .select("host", "line"))
+    carriers = measured.select("host", "text_hash", F.explode("lines.line").alias("line")).distinct()
+    return (carriers.groupBy("host", "line").agg(F.count("*").alias("different"))
+            .filter(F.col("different") > HOST_DOCUMENTS).select("host", "line"))
 
 
 def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """(doc_id, the measures, base_failed, dropped, kept) of every row; dropped lists the boilerplate lines' hashes."""
-    measured = materialize(docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                                       measures(F.col("text")).alias("m")).select("doc_id", "host", "m.*"))
+    """(doc_id, host, text_hash, the measures, base_failed, dropped, kept) of every row.
+
+    dropped lists the boilerplate lines' hashes.
+    """
+    measured = materialize(docs.select("doc_id", host_name(host).alias("host"), text_hash().alias("text_hash"),
+                                       measures(F.col("text")).alias("m"))
+                           .select(F.monotonically_increasing_id().alias("row"), "doc_id", "host", "text_hash", "m.*"))
     # Written first, so that the join may split a line that very many documents carry.
     shared = materialize(boilerplate(measured))
-    cut = (measured.select("doc_id", "host", F.explode("lines").alias("l"))
-           .select("doc_id", "host", "l.line", "l.words").join(shared, ["host", "line"])
-           .distinct().groupBy(F.col("doc_id").alias("id"))
-           .agg(F.sum("words").alias("lost"), F.collect_set("line").alias("dropped")))
+    cut = (measured.select("row", "host", F.explode("lines").alias("l"))
+           .select("row", "host", "l.line", "l.words").join(shared, ["host", "line"])
+           .groupBy("row").agg(F.sum("words").alias("lost"), F.collect_set("line").alias("dropped")))
     left = F.col("n_words") - F.coalesce("lost", F.lit(0))
-    return (measured.drop("lines", "host").join(cut, measured.doc_id == cut.id, "left")
+    return (measured.drop("lines").join(cut, "row", "left")
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (left >= LEFT_SHARE * F.col("n_words")))
-            .drop("id", "lost"))
+            .drop("row", "lost"))
 
 
 def without_lines(text: Column, dropped: Column) -> Column:
@@ -135,4 +141,4 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Each document's measures and whether the rules keep it."""
-    return judge(spark.read.parquet(f"{root}/documents.parquet")).drop("dropped")
+    return judge(spark.read.parquet(f"{root}/documents.parquet")).drop("host", "text_hash", "dropped")

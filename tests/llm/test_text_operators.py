@@ -151,6 +151,20 @@ def test_line_rules_drop_shared_lines_but_not_copies(spark):
     assert len(kept) == 70 and kept[3].text == own("d")
 
 
+def test_lines_are_counted_by_the_documents_that_carry_them(spark):
+    letters = lambda i: "".join("abcdefghij"[int(c)] for c in str(i))
+    shared = ["a long notice that stands on every page of the host " * 8, "another long notice of it " * 9, "Home | About"]
+    rows = [(i, "\n".join([*shared, f"own words {letters(i)}"]), "two long lines") for i in range(30)]
+    # One menu on 30 pages, and on 60 copies of one more page.
+    own = lambda i: " ".join(f"w{letters(i)}x{letters(k)}" for k in range(60))
+    rows += [(None if i == 7 else 100 + i, "Menu\n" + own(min(i, 30)), "copies") for i in range(90)]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    pages = [r for r in judged if r.host == "two long lines"]
+    assert len(pages) == 30 and all(len(r.dropped) == 3 and not r.kept for r in pages)
+    copies = [r for r in judged if r.host == "copies"]
+    assert len(copies) == 90 and all(len(r.dropped or []) == 1 and r.kept for r in copies)
+
+
 def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     x = np.floor(64 * rng.normal(0, 0.2, (900, 8)) + 20 * rng.integers(0, 4, (900, 1)))
