@@ -47,12 +47,20 @@ BASE_RULES = (
     Rule("access", 1, r"AKIA[A-Z0-9]+", value_chars=20),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
 )
-#: Published token formats of common services, and private-key headers.
+#: What stands between the lines of a key: line ends, also escaped ones, quotes, indents and comment marks.
+_BREAK = r"""(?:\\+[nrt]|[\s"'>#*|,;])"""
+#: A private key from its BEGIN line to its END line. Without an END line it ends with its last line of base64.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"(?:{_BREAK}+(?:Proc-Type: ?4,ENCRYPTED|DEK-Info: ?[A-Z0-9-]{{1,32}},[0-9A-Fa-f]{{1,64}}))*"
+    r"""(?:[A-Za-z0-9+/=\s\\"'>#*|,;&<]*-----END (?:[A-Z]+ )*PRIVATE KEY-----"""
+    rf"|(?:{_BREAK}+[A-Za-z0-9+/]{{16,}}={{0,2}})*(?:{_BREAK}+[A-Za-z0-9+/]+={{0,2}}(?=[\"',;]*(?:[\r\n\\]|\Z)))?)")
+#: Published token formats of common services, and private keys.
 SERVICE_RULES = (
     Rule("github", 1, r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", 1, r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", 1, r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    Rule("private_key", 2, PRIVATE_KEY),
 )
 RULES = BASE_RULES + SERVICE_RULES
 

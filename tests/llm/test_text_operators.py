@@ -54,6 +54,21 @@ def test_secrets_are_found_once_and_joined_to_all_paths(docs, tmp_path):
     assert masked[6].text == "x [secret]' [secret] [secret]"
 
 
+def test_private_keys_are_masked_whole(spark, tmp_path):
+    # Made-up letters in the form of a key.
+    body = ["MIIEvQIBADANBgkq+/Ab" * 3 + "wxyz"] * 5 + ["Q0FGRQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF00FF00FF", ""]
+    keys = ["\n".join([begin, *body, end]), "\r\n".join([begin, *fields, *body, end]), "\\n".join([begin, *body, end]),
+            "\n    ".join([begin, *body, end]), "\n".join([begin, *body]), "\n".join([begin, *fields, *body]), begin]
+    texts = [f"Before. {key}\nAfter it, more text." for key in keys]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    masked = by_id(secret_scan.mask_secrets(docs, secret_scan.scan_versions(docs, str(tmp_path / "ledger"))))
+    assert {r.text for r in masked.values()} == {"Before. [secret]\nAfter it, more text."}
+    # Long runs without an end take time in proportion to their length.
+    assert len(secret_scan.find_secrets((begin + "\n" + "Ab+/" * 50_000 + "-") * 5)) == 5
+
+
 def test_licence_places(docs):
     found = by_id(licences.find_notices(docs))
     for i, text in enumerate(TEXTS):
