@@ -80,6 +80,22 @@ def test_licence_places(docs):
         assert {(f.start, f.label) for f in found[i].found or [] if f.share == 1} == want
 
 
+def test_usual_file_notices_get_their_label(spark):
+    gnu = ("# This {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General "
+           "Public License as\n# published by the Free Software Foundation, either version 3")
+    notices = [
+        ("gpl", gnu.format("program", "")), ("gpl", "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991"),
+        ("lgpl", gnu.format("library", "Lesser ")), ("agpl", gnu.format("program", "Affero ")),
+        ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy"),
+        ("mpl-2", "Mozilla Public License Version 2.0\n====="), ("gpl", "// SPDX-License-Identifier: GPL-2.0-only"),
+        ("bsd", "Use of this source code is governed by a BSD-style\n// license that can be found"),
+        ("", "The general public needs no license, free software or not."), ("", None)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = by_id(licences.find_notices(docs))
+    assert [",".join(sorted({f.label for f in found[i].found or [] if f.holds})) for i in range(len(notices))] == [
+        label for label, _ in notices]
+
+
 def test_packing_keeps_every_row_and_needs_least_padding(spark, docs):
     lengths = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_tokens"))
     rows = by_id(packing.pack(lengths, buckets=3, budget=1000))
