@@ -6,6 +6,7 @@ expected severity is the sum of these probabilities.
 
 Labels say toxic or not.  Training grades a toxic text by how many different
 words that mark toxic texts it holds: one gives grade 1, two grade 2, more grade 3.
+A word counts once, together with its beginnings.
 
 Defined results: null and empty texts hold no words and get the lowest severity;
 repeated rows get equal scores; with no labels, or one kind only, severity is
@@ -93,12 +94,20 @@ def fit(rows: np.ndarray, words: np.ndarray, size: int, grade: np.ndarray,
     return p[:size], first + np.concatenate([[0.0], np.cumsum(gaps)])
 
 
+def marking_words(rows: np.ndarray, words: np.ndarray, vocabulary: dict[str, int], texts: int) -> np.ndarray:
+    """How many different words each text holds, as ``rows`` and ``words`` of `fit`; beginnings count with their word."""
+    begins = {i: {vocabulary[b] for b in word_parts(w.rstrip("-")) if b.endswith("-") and b in vocabulary}
+              for w, i in vocabulary.items()}
+    held = np.split(words, np.cumsum(np.bincount(rows, minlength=texts))[:-1])
+    return np.array([len(set(h).difference(*(begins[i] for i in h))) for h in held])
+
+
 def train(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> SeverityModel:
     """A model of ``labels.toxic`` from at most ``rows`` labelled texts; fold 0 is left out."""
     s = labelled.draw(docs, labels, "toxic", rows, VOCABULARY, word_parts, wanted=marks_toxicity)
     if not s.vocabulary or len(set(s.label)) < 2:
         return SeverityModel({}, np.full(GRADES, np.inf))
-    grade = np.where(s.label == 1, np.clip(np.bincount(s.rows, minlength=len(s.label)), 1, GRADES), 0).astype(int)
+    grade = np.where(s.label == 1, np.clip(marking_words(s.rows, s.words, s.vocabulary, len(s.label)), 1, GRADES), 0)
     weights, thresholds = fit(s.rows, s.words, len(s.vocabulary), grade)
     return SeverityModel(dict(zip(s.vocabulary, map(float, weights))), thresholds)
 

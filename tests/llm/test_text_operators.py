@@ -228,3 +228,15 @@ def test_classifiers_on_held_out_rows(spark):
     assert Counter(np.diff(grades.thresholds) > 0)[False] == 0
     nothing = quality_net.train(docs, labels.limit(0))
     assert by_id(docs.select("doc_id", quality_net.quality_score(nothing, F.col("text"))))[5][1] == 0.5
+
+
+def test_severity_follows_the_number_of_toxic_words(spark):
+    rng = np.random.default_rng(4)
+    marks, rows = ["scoundrel", "villain", "blackguard", "rascally"], []
+    for i in range(1200):
+        n = i // 4 % 3 + 1 if i % 4 == 0 else 0
+        rows.append((i, " ".join([*rng.choice(["ka", "lo", "mi", "nu"], 9), *rng.choice(marks, n, replace=False)]), int(n > 0), n))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, n int")
+    model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    mean = {n: np.mean([model.above(t).sum() for _, t, _, k in rows if k == n]) for n in range(4)}
+    assert all(abs(mean[n] - n) < 0.4 for n in range(4))
