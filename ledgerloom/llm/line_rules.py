@@ -132,9 +132,12 @@ def without_lines(text: Column, dropped: Column) -> Column:
 
 def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
     """The documents that pass, without their boilerplate lines."""
-    kept = (judge(docs, host).filter("kept").groupBy(F.col("doc_id").alias("id"))
+    kept = (judge(docs, host).filter("kept")
+            .groupBy(F.col("doc_id").alias("kept_id"), F.col("host").alias("kept_host"), F.col("text_hash").alias("kept_text"))
             .agg(F.first("dropped").alias("dropped")))
-    return (docs.join(kept.hint("shuffle_hash"), docs.doc_id == kept.id)
+    # An id may be missing, or stand for several texts.
+    same = (docs.doc_id.eqNullSafe(kept.kept_id) & (host_name(host) == kept.kept_host) & (text_hash() == kept.kept_text))
+    return (docs.join(kept.hint("shuffle_hash"), same)
             .withColumn("text", without_lines(F.col("text"), F.col("dropped"))).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 

@@ -150,7 +150,8 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[secret]") -
 
     ``findings`` is the result of `scan_versions` on the same rows.
     """
-    hits = (findings.filter(F.size("findings") > 0).groupBy(F.col("doc_id").alias("hit_id"))
+    hits = (findings.filter(F.size("findings") > 0)
+            .groupBy(F.col("doc_id").alias("hit_id"), F.col("blob_id").alias("hit_blob"))
             .agg(F.first("findings").alias("hits")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
@@ -163,7 +164,9 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[secret]") -
     masked = F.aggregate("hits", start, step, lambda done: F.concat(
         done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
     text = F.when(F.col("hits").isNull(), F.col("text")).otherwise(masked)
-    return (docs.join(hits.hint("shuffle_hash"), docs.doc_id == hits.hit_id, "left")
+    # An id may be missing, or stand for several texts.
+    same = docs.doc_id.eqNullSafe(hits.hit_id) & (F.sha2(F.coalesce(docs.text, F.lit("")), 256) == hits.hit_blob)
+    return (docs.join(hits.hint("shuffle_hash"), same, "left")
             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(*docs.columns))
 

@@ -240,3 +240,13 @@ def test_severity_follows_the_number_of_toxic_words(spark):
     model = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
     mean = {n: np.mean([model.above(t).sum() for _, t, _, k in rows if k == n]) for n in range(4)}
     assert all(abs(mean[n] - n) < 0.4 for n in range(4))
+
+
+def test_stages_keep_texts_without_an_id_and_both_texts_of_an_id(spark, tmp_path):
+    own = lambda c: " ".join(f"{c}{a}{b}" for a in "abcdefgh" for b in "klmnopqr")
+    texts = {c: f"{own(c)} token={c}secret{c}" for c in "stuv"}
+    rows = [(None, texts["s"]), (None, texts["t"]), (7, texts["u"]), (7, "x " + texts["v"])]
+    docs = spark.createDataFrame([(i, t, "h", 0) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    assert sorted(r.text for r in line_rules.apply_rules(docs).collect()) == sorted(t for _, t in rows)
+    masked = secret_scan.mask_secrets(docs, secret_scan.scan_versions(docs, str(tmp_path / "ledger"))).collect()
+    assert sorted(r.text for r in masked) == sorted(t[:t.index("token")] + "[secret]" for _, t in rows)
