@@ -9,8 +9,8 @@ link their members exactly, and the links of all shards are joined into
 connected components.
 
 Defined results: texts that are null, empty or blank have fingerprint zero and
-link like any other; rows that repeat an id are one document; rows without an
-id get no component; an empty table gives an empty result.
+link like any other; rows that repeat an id link by their own texts; rows without
+an id get no component; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import smallest_reachable
@@ -48,13 +48,19 @@ def fingerprint(text: str | None, words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fp) of every row; fp holds the 64 bits as a signed number."""
+    """(doc_id, text_hash, fp) of every row; fp holds the 64 bits as a signed number."""
     def run(batches):
         for batch in batches:
             fps = np.array([fingerprint(t.as_py(), words) for t in batch["text"]], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(fps.view(np.int64))], ["doc_id", "fp"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fp long")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(fps.view(np.int64))],
+                                             ["doc_id", "text_hash", "fp"])
+    return (docs.select(F.col("doc_id").cast("long"), text_hash().alias("text_hash"), "text")
+            .mapInArrow(run, "doc_id long, text_hash long, fp long"))
 
 
 class VantageTree:
@@ -142,14 +148,16 @@ def _links_by_neighbour(dense: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
-    """(doc_id, fp, component_id) of every row; fingerprints link at two or fewer differing bits.
+    """(doc_id, text_hash, fp, root, component_id) of every row; fingerprints link at two or fewer differing bits.
 
-    ``component_id`` is the smallest id that links lead to, the document's own included.
+    ``component_id`` is the smallest id that links lead to, the document's own included;
+    ``root`` is the smallest fingerprint, which tells components apart where an id has several texts.
     """
     spark = docs.sparkSession
     marked = materialize(fingerprints(docs, words))
-    # A fingerprint stands for all its copies, under the smallest id among them.
-    distinct = materialize(marked.filter("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("node")))
+    # A fingerprint stands for all its copies.
+    distinct = materialize(marked.filter("doc_id is not null").groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+                           .withColumn("node", F.col("fp")))
     total = distinct.count()
     sample = distinct.select("fp").orderBy(F.xxhash64("fp")).limit(SAMPLE).toPandas()["fp"]
     points = sample.to_numpy(np.int64).view(np.uint64)
@@ -159,7 +167,7 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
         for pdf in batches:
             at, shard = tree.shards(pdf["fp"].to_numpy().view(np.uint64))
             yield pdf.iloc[at].assign(shard=shard)
-    shards = materialize(distinct.mapInPandas(route, "fp long, node long, shard int"))
+    shards = materialize(distinct.select("fp", "node").mapInPandas(route, "fp long, node long, shard int"))
     dense = [r.shard for r in shards.groupBy("shard").count().filter(F.col("count") > MAX_SHARD).collect()]
     is_dense = F.col("shard").isin(dense) if dense else F.lit(False)
     # Shards are small but take time, so they keep partitions of their own.
@@ -168,16 +176,26 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     if dense:
         links = links.union(_links_by_neighbour(shards.filter(is_dense)))
     roots = smallest_reachable(spark, links)
-    component = (distinct.join(roots, distinct.node == roots.id, "left")
-                 .select(F.col("fp").alias("of"), F.coalesce("root", "node").alias("component_id")))
+    rooted = materialize(distinct.join(roots, distinct.node == roots.id, "left")
+                         .select(F.col("fp").alias("of"), "first_id", F.coalesce("root", "node").alias("root")))
+    # Written first, so that the join may split a component of very many fingerprints.
+    lead = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    component = rooted.drop("first_id").join(lead, "root")
     return (marked.join(component, marked.fp == component.of, "left")
-            .select("doc_id", "fp", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
+            .select("doc_id", "text_hash", "fp", "root", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose component has a smaller id."""
-    gone = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone.hint("shuffle_hash"), docs.doc_id == gone.gone, "left_anti")
+    """One row of each component: that of the smallest id. Of texts without an id, only exact copies go.
+
+    ``groups`` is the result of `near_duplicates` on the same rows.
+    """
+    first = (groups.filter("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("k"))
+             .select(F.col("k.doc_id").alias("first_id"), F.col("k.text_hash").alias("first_text")))
+    rows = docs.withColumn("row_text", text_hash())
+    return (rows.join(first.hint("shuffle_hash"), (rows.doc_id == first.first_id) & (rows.row_text == first.first_text), "left")
+            .filter(F.col("doc_id").isNull() | F.col("first_id").isNotNull())
+            .dropDuplicates(["doc_id", "row_text"]).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -250,3 +250,11 @@ def test_stages_keep_texts_without_an_id_and_both_texts_of_an_id(spark, tmp_path
     assert sorted(r.text for r in line_rules.apply_rules(docs).collect()) == sorted(t for _, t in rows)
     masked = secret_scan.mask_secrets(docs, secret_scan.scan_versions(docs, str(tmp_path / "ledger"))).collect()
     assert sorted(r.text for r in masked) == sorted(t[:t.index("token")] + "[secret]" for _, t in rows)
+
+
+def test_one_row_of_each_text_is_left(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(50)) for x in "abc")
+    rows = [(5, a), (7, a), (7, b), (9, b), (3, c), (3, c), (None, "x"), (None, "x"), (None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = simhash.keep_one_of_each(docs, simhash.near_duplicates(docs)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(5, a), (7, b), (3, c), (None, "x"), (None, "y")])
