@@ -65,13 +65,17 @@ def _parse_batches(batches):
             names=["abi_hash", "status", "entries"])
 
 
-def parse_abis(pairs: DataFrame) -> DataFrame:
+def parse_abis(pairs: DataFrame, before: DataFrame | None = None) -> DataFrame:
     """One row per distinct ABI text: ``abi_hash, status, entries``.
 
-    ``abi_hash`` is the hex SHA-256 of the text (null for a null ABI).
+    ``abi_hash`` is the hex SHA-256 of the text (null for a null ABI).  Texts that ``before``, an
+    earlier result, holds are not parsed again.
     """
     distinct = pairs.select(F.sha2(F.col("abi"), 256).alias("abi_hash"), "abi").dropDuplicates(["abi_hash"])
-    return distinct.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    if before is None:
+        return distinct.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    parsed = distinct.join(before, "abi_hash", "left_anti").mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return parsed.unionByName(before.join(distinct, "abi_hash", "left_semi"))
 
 
 def _overload_names(entries):
@@ -230,7 +234,8 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 
 def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
-                  name_limit: int = NAME_LIMIT_BYTES, materialize: bool = True) -> Catalog:
+                  name_limit: int = NAME_LIMIT_BYTES, materialize: bool = True,
+                  parsed_before: DataFrame | None = None) -> Catalog:
     """Catalog of the selected (contract_address, abi) pairs.
 
     With ``materialize`` the entries are written once to the shared
@@ -241,7 +246,7 @@ def build_catalog(pairs: DataFrame, namespace: str = DEFAULT_NAMESPACE,
     # Small inputs reused by the rejects and summary: kept in memory (recomputed
     # deterministically if an executor is lost).
     pairs = pairs.persist()
-    parsed = parse_abis(pairs).persist()
+    parsed = parse_abis(pairs, parsed_before).persist()
     per_abi = with_selectors(abi_entry_rows(parsed))
     keyed = pairs.select("contract_address", F.sha2(F.col("abi"), 256).alias("abi_hash")).filter(
         F.col("abi_hash").isNotNull()).distinct()

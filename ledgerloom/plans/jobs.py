@@ -363,6 +363,19 @@ def materialize_typed_outputs(spark, root):
     return M.materialize_typed_outputs(store)
 
 
+def update_outputs(spark, root):
+    """Bring the dataset's stored outputs up to date with rows that have arrived since the last such run."""
+    from ledgerloom.plans import current
+    t = _tables(spark, root)
+    return current.update_outputs(_store(spark, root), current.ChainRows(t.contracts, t.logs, t.transactions, t.traces))
+
+
+def compact_outputs(spark, root, file_bytes: int = 1 << 27):
+    """Merge the small files of the dataset's stored decoded tables."""
+    from ledgerloom.plans import maintenance as M
+    return M.compact_outputs(_store(spark, root), file_bytes)
+
+
 # --- streams -------------------------------------------------------------------------------------------
 
 def _stream_store(spark, root, job: str) -> Store:
@@ -385,6 +398,12 @@ def stream_calls(spark, root):
     return S.stream_calls(_tables(spark, root), _stream_store(spark, root, "calls"))
 
 
+def keep_outputs_current(spark, root):
+    """Take in all that has arrived in any source table since the last run, into the dataset's stored outputs."""
+    from ledgerloom.streaming import pipelines as S
+    return S.keep_outputs_current(_tables(spark, root), _store(spark, root))
+
+
 # --- building blocks of the producer, each runnable on its own over whole tables ---------------------
 
 def scan_contracts(spark, root):

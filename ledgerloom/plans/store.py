@@ -33,10 +33,12 @@ REJECTS = "rejects"
 RUN_SUMMARY = "run_summary"
 CATALOG = "catalog"
 RAW_CALLS = "raw_calls"
+LOG_COUNTS = "log_counts"
+OUTPUT_ROWS = "output_rows"
 
 SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY}
 BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number",
-                RAW_CALLS: "txn_block_number"}
+                RAW_CALLS: "txn_block_number", LOG_COUNTS: "first_block", OUTPUT_ROWS: "first_block"}
 
 # Declared schemas of the decoded tables: a table whose every range is empty has no
 # data files to infer a schema from, yet must still read as an empty table.
@@ -49,7 +51,12 @@ SCHEMAS = {
                     f"block_range bigint"),
     RAW_CALLS: ("txn_block_number bigint, txn_hash string, txn_index bigint, to_address string, input string, "
                 "error string, selector string, block_range bigint"),
+    LOG_COUNTS: "contract_address string, first_block bigint, log_count bigint, block_range bigint",
+    OUTPUT_ROWS: ("contract_address string, kind string, selector string, first_block bigint, n bigint, "
+                  "block_range bigint"),
 }
+#: Tables that a producer run stores. Whoever keeps them current marks them, and any other change ends the mark.
+OUTPUTS = {CATALOG, DECODED_EVENTS, DECODED_CALLS, PUBLISHED, REJECTS}
 
 
 def block_range(col: str) -> F.Column:
@@ -66,6 +73,26 @@ def default_root(spark: SparkSession, dataset: str | None = None) -> str:
     return root
 
 
+def _onto(now: dict, before: dict, after: dict, merging: bool) -> dict:
+    """The change from ``before`` to ``after``, made to ``now``. One of the two changes has only merged files."""
+    result = dict(now if merging else after, tables=dict(now["tables"] if merging else after["tables"]))
+    for name, parts in now["tables"].items():
+        old, new = before["tables"].get(name), after["tables"].get(name)
+        if old is None or new is None:
+            continue
+        result["tables"][name] = table = {}
+        for key in parts.keys() | new.keys():
+            had, has, there = (set(p.get(key, [])) for p in (old, new, parts))
+            if had - has <= there:
+                folders = [f for f in parts.get(key, []) if f not in had - has] + [f for f in new.get(key, []) if f not in had]
+            else:
+                # Both changes have rewritten this range: the one that changes rows holds.
+                folders = parts.get(key, []) if merging else new.get(key, [])
+            if folders:
+                table[key] = folders
+    return result
+
+
 class Store:
     """The stored tables of one workspace."""
 
@@ -99,44 +126,61 @@ class Store:
         return self._open if self._open is not None else self._latest()[1]
 
     @contextmanager
-    def atomically(self, batch: tuple[str, int] | None = None):
+    def atomically(self, batch: tuple[str, int] | None = None, merging: bool = False):
         """All tables changed inside become visible together, when the block ends without an error.
 
         ``batch`` names a stream and the number of its batch; the block gets False
-        if that batch was applied before.
+        if that batch was applied before.  ``merging`` promises that only folders change, not rows;
+        such a change and another one at the same time both succeed.
         """
         if self._open is not None:
             yield True
             return
-        number, manifest = self._latest()
-        if batch is not None and manifest["batches"].get(batch[0], -1) >= batch[1]:
+        number, before = self._latest()
+        if batch is not None and before["batches"].get(batch[0], -1) >= batch[1]:
             yield False
             return
-        before = json.dumps(manifest)
-        self._open = manifest
+        self._open = json.loads(json.dumps(before))
         try:
             yield True
+            after = self._open
             if batch is not None:
-                manifest["batches"][batch[0]] = batch[1]
-            if json.dumps(manifest) != before:
-                self._publish(number + 1, manifest)
+                after["batches"][batch[0]] = batch[1]
+            if after == before:
+                return
+            after["rows"] = before.get("rows", 0) + (not merging)
+            while not self._publish(number + 1, after):
+                number, now = self._latest()
+                if not merging and now.get("rows", 0) != before.get("rows", 0):
+                    raise RuntimeError(f"another run has changed the tables in {self.root}")
+                after, before = _onto(now, before, after, merging), now
         finally:
             self._open = None
 
-    def _publish(self, number: int, manifest: dict) -> None:
+    def _publish(self, number: int, manifest: dict) -> bool:
         fs, draft = self._fs(self.path(f"_manifests/draft-{uuid.uuid4().hex}"))
         stream = fs.create(draft)
         stream.write(bytearray(json.dumps(manifest).encode()))
         stream.close()
         final = self._fs(self.path(f"_manifests/{number:012d}.json"))[1]
-        if fs.exists(final) or not fs.rename(draft, final):
-            raise RuntimeError(f"another run has changed the tables in {self.root}")
+        return not fs.exists(final) and fs.rename(draft, final)
 
     def _replace(self, name: str, parts: dict) -> DataFrame:
         with self.atomically():
             self._open["tables"][name] = parts
+            if name in OUTPUTS:
+                self._open.pop("keeper", None)
         return self.read(name)
 
+    @property
+    def keeper(self) -> str | None:
+        """Who has kept the outputs current since their last other change; set it last within a change."""
+        return self._manifest().get("keeper")
+
+    @keeper.setter
+    def keeper(self, name: str) -> None:
+        self._open["keeper"] = name
+
     # --- tables ------------------------------------------------------------------------------------
 
     def exists(self, name: str) -> bool:
@@ -144,7 +188,10 @@ class Store:
 
     def read(self, name: str, ranges: list[str] | None = None) -> DataFrame:
         """The current table, or only some of its block ranges; later changes don't touch what is read."""
-        parts = self._manifest()["tables"][name]
+        return self.staged(name, self._manifest()["tables"][name], ranges)
+
+    def staged(self, name: str, parts: dict, ranges: list[str] | None = None) -> DataFrame:
+        """The rows of ``parts``, which `stage` has written."""
         paths = [self.path(p) for key, folders in parts.items() if ranges is None or key in ranges for p in folders]
         block = BLOCK_COLUMN.get(name)
         if block is None:
@@ -153,8 +200,19 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
         return rows.withColumn("block_range", block_range(block))
 
-    def _write(self, name: str, df: DataFrame) -> dict:
-        """Write ``df`` to a new folder: {block range: [folder]}, with the range "" for other tables."""
+    def files(self, name: str) -> dict[str, list[int]]:
+        """The sizes of a table's data files by block range."""
+        sizes = {}
+        for key, folders in self._manifest()["tables"][name].items():
+            found = [f for folder in folders for fs, path in [self._fs(self.path(folder))] for f in fs.listStatus(path)]
+            sizes[key] = [f.getLen() for f in found if f.getPath().getName().endswith(".parquet")]
+        return sizes
+
+    def stage(self, name: str, df: DataFrame, *by: str) -> dict:
+        """Write ``df`` to a new folder: {block range: [folder]}, with the range "" for other tables.
+
+        Rows that are equal in the columns ``by`` go to one file, if there are any.
+        """
         folder = f"{name}/{uuid.uuid4().hex}"
         block = BLOCK_COLUMN.get(name)
         if block is None:
@@ -164,35 +222,41 @@ class Store:
         df = df.withColumn("block_range", block_range(block))
         # A range gets few files, and a busy one is split; rows lie by contract for row-group skipping.
         order = [c for c in ("block_range", "contract_address", "selector", block) if c in df.columns]
-        (df.hint("rebalance", F.col("block_range")).sortWithinPartitions(*order)
-         .write.partitionBy("block_range").parquet(self.path(folder)))
+        df = df.repartition(*by).drop(*{*by} - {"block_range"}) if by else df.hint("rebalance", F.col("block_range"))
+        (df.sortWithinPartitions(*order).write.partitionBy("block_range").parquet(self.path(folder)))
         fs, path = self._fs(self.path(folder))
         names = [f.getPath().getName() for f in fs.listStatus(path)]
         return {n.partition("=")[2]: [f"{folder}/{n}"] for n in names if n.startswith("block_range=")}
 
     def overwrite(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the whole table with ``df``, which may read the table itself."""
-        return self._replace(name, self._write(name, df))
+        return self._replace(name, self.stage(name, df))
+
+    def drop(self, name: str) -> None:
+        """Leave the table out from now on."""
+        with self.atomically():
+            del self._open["tables"][name]
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows without touching stored files (callers guarantee the rows are new)."""
         return self.merge(name, df)
 
-    def merge(self, name: str, new_rows: DataFrame | None = None, remove: Column | None = None,
-              remove_keys: DataFrame | None = None) -> DataFrame:
+    def merge(self, name: str, new_rows: DataFrame | dict | None = None, remove: Column | None = None,
+              remove_keys: DataFrame | None = None, without: list[str] = ()) -> DataFrame:
         """Remove stored rows (matching ``remove``, or whose key columns appear in
-        ``remove_keys``) and add ``new_rows``.
+        ``remove_keys``, or in the block ranges ``without``) and add ``new_rows``, which may be staged.
 
         Only block ranges that hold removed rows are rewritten.  Keys that include
         ``block_range`` are looked up in their own ranges only.
         """
-        parts = dict(self._manifest()["tables"].get(name, {}))
-        fresh = {} if new_rows is None else self._write(name, new_rows)
+        stored = self._manifest()["tables"].get(name, {})
+        parts = {k: v for k, v in stored.items() if k not in without}
+        fresh = new_rows if isinstance(new_rows, dict) else {} if new_rows is None else self.stage(name, new_rows)
         if parts and (remove is not None or remove_keys is not None):
             inside = None
             if remove_keys is not None and "block_range" in remove_keys.columns:
                 inside = [str(r[0]) for r in remove_keys.select("block_range").distinct().collect()]
-            hit = self.read(name, inside)
+            hit = self.staged(name, parts, inside)
             if remove is not None:
                 hit = hit.filter(remove)
             if remove_keys is not None:
@@ -205,7 +269,7 @@ class Store:
                     kept = kept.filter(~F.coalesce(remove, F.lit(False)))
                 if remove_keys is not None:
                     kept = kept.join(remove_keys, remove_keys.columns, "left_anti")
-                parts = {k: v for k, v in parts.items() if k not in ranges} | self._write(name, kept)
+                parts = {k: v for k, v in parts.items() if k not in ranges} | self.stage(name, kept)
         for key, folders in fresh.items():
             parts[key] = parts.get(key, []) + folders
         return self._replace(name, parts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,14 +66,29 @@ SCHEMAS = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """"file", "folder" or None, in whichever file system Spark would read ``path`` from."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return None if not fs.exists(path) else "folder" if fs.getFileStatus(path).isDirectory() else "file"
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     path = os.path.join(root, f"{name}.parquet")
-    return path if os.path.exists(path) or "://" in root else os.path.join(root, name)
+    return path if path_kind(spark, path) else os.path.join(root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One source table under ``root`` (``<name>.parquet`` file or folder)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, root, name))
+
+
+def read_files(spark: SparkSession, name: str, files: list[str]) -> DataFrame:
+    """The rows of a source table in some of its files, named as ``_metadata.file_path`` names them."""
+    if not files:
+        return spark.createDataFrame([], SCHEMAS[name])
+    # These names are escaped like web addresses.
+    return spark.read.schema(SCHEMAS[name]).parquet(*map(unquote, files))
 
 
 @dataclass(frozen=True)

@@ -11,11 +11,15 @@ so a batch that failed leaves no trace and a replayed one is skipped.
   changed, the files that the stream has taken so far are decoded again.  Calls are
   reconciled from all candidates of their transaction, so a late failed trace still
   flips ``success``.
+* ``keep_outputs_current``: all four source tables at once, into the tables that a
+  producer run stores.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +30,24 @@ from ledgerloom.operators.catalog import build_catalog
 from ledgerloom.operators.contracts import active_contracts
 from ledgerloom.operators.decode import decode_rows
 from ledgerloom.operators.events import decode_all_events
+from ledgerloom.plans.current import ChainRows, forget, renew
 from ledgerloom.plans.producer import PUBLISHED_COLUMNS, RunOptions, output_rows, plan_catalog
 from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, RAW_CALLS, REJECTS, Store,
                                     block_range)
 from ledgerloom.session import materialize
-from ledgerloom.sources.tables import (CONTRACTS, LOGS, SCHEMAS, TRACES, TRANSACTIONS, ChainTables, scan_traces,
-                                       scan_transactions, table_path)
+from ledgerloom.sources.tables import (CONTRACTS, LOGS, SCHEMAS, TRACES, TRANSACTIONS, ChainTables, path_kind,
+                                       read_files, scan_traces, scan_transactions, table_path)
 
 #: A run drains what has arrived in batches of up to this many files.
 FILES_PER_BATCH = 1000
+SOURCES = (CONTRACTS, LOGS, TRANSACTIONS, TRACES)
+LISTING = "view_name string, contract_address string, kind string, name string, selector string, rows bigint"
 
 
 def _read_stream(tables: ChainTables, name: str, files_per_trigger: int):
-    path = table_path(tables.root, name)
+    path = table_path(tables.spark, tables.root, name)
     reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
+    if path_kind(tables.spark, path) == "file":
         # A table stored as a single file: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
@@ -104,8 +111,7 @@ def publish_contract_stream(tables: ChainTables, store: Store, opts: RunOptions
         lambda df, epoch: publish_contract_batch(tables, store, df, epoch, opts))
     _run(writer, store.path("_checkpoints/publish_contract_stream"))
     if not store.exists(PUBLISHED):
-        return tables.spark.createDataFrame([], "view_name string, contract_address string, kind string, "
-                                                "name string, selector string, rows bigint")
+        return tables.spark.createDataFrame([], LISTING)
     return store.read(PUBLISHED).select(*PUBLISHED_COLUMNS)
 
 
@@ -128,8 +134,7 @@ def _renew_catalog(tables: ChainTables, store: Store, opts: RunOptions) -> DataF
 def _taken(tables: ChainTables, store: Store, source: str) -> DataFrame:
     """The rows of ``source`` in the files that the stream has taken so far."""
     files = [r.file for r in store.read(f"taken_{source}").distinct().collect()] if store.exists(f"taken_{source}") else []
-    schema = SCHEMAS[source]
-    return tables.spark.read.schema(schema).parquet(*files) if files else tables.spark.createDataFrame([], schema)
+    return read_files(tables.spark, source, files)
 
 
 def _take(store: Store, source: str, batch: DataFrame) -> None:
@@ -225,5 +230,52 @@ def stream_calls(tables: ChainTables, store: Store, opts: RunOptions | None = No
     return store.read(DECODED_CALLS).drop("block_range")
 
 
+# --- all outputs -----------------------------------------------------------------------------------
+
+TAKEN = "taken_files"
+
+
+def outputs_batch(tables: ChainTables, store: Store, batch: DataFrame, epoch: int, keeper: str, opts: RunOptions) -> None:
+    """Apply one batch of (source, file): the files whose rows have arrived."""
+    # At most FILES_PER_BATCH of each source.
+    arrived = batch.distinct().collect()
+    if not arrived:
+        return
+    with store.atomically((keeper, epoch)) as fresh:
+        if not fresh:
+            return
+        if store.keeper != keeper:
+            # What an earlier run stored may cover any part of the input, so it is replaced.
+            forget(store)
+            if store.exists(TAKEN):
+                store.drop(TAKEN)
+        taken = store.append(TAKEN, tables.spark.createDataFrame(arrived, "source string, file string"))
+        new = {s: read_files(tables.spark, s, [r.file for r in arrived if r.source == s]) for s in SOURCES}
+        blocks = reduce(DataFrame.union, [new[s].select(block_range("block_number").alias("r")) for s in SOURCES[1:]])
+        ranges = [r.r for r in blocks.distinct().collect()]
+        known = [tables.table(s).withColumn("file", F.col("_metadata.file_path"))
+                 .join(taken.filter(F.col("source") == s).select("file"), "file", "left_semi").drop("file") for s in SOURCES]
+        renew(store, ChainRows(*known), ranges, new[CONTRACTS], opts)
+        store.keeper = keeper
+
+
+def keep_outputs_current(tables: ChainTables, store: Store, opts: RunOptions | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Take in whatever has arrived in any source table; returns the published listing when drained.
+
+    ``store`` may hold a producer run's outputs.  The stream starts over if another job has changed them since.
+    """
+    opts = opts or RunOptions()
+    kind = f"stream {opts} "
+    keeper = store.keeper if (store.keeper or "").startswith(kind) else kind + uuid.uuid4().hex
+    streams = [_read_stream(tables, s, files_per_batch).select(F.lit(s).alias("source"), "file") for s in SOURCES]
+    writer = reduce(DataFrame.unionByName, streams).writeStream.foreachBatch(
+        lambda df, epoch: outputs_batch(tables, store, df, epoch, keeper, opts))
+    _run(writer, store.path(f"_checkpoints/{keeper.removeprefix(kind)}"))
+    if not store.exists(PUBLISHED):
+        return tables.spark.createDataFrame([], LISTING)
+    return store.read(PUBLISHED).select(*PUBLISHED_COLUMNS)
+
+
 def stream_store(store_root: str, job: str) -> str:
     return os.path.join(store_root, "streams", job)
