@@ -1,7 +1,7 @@
 """A training corpus from raw documents: filtered, cleaned, deduplicated, masked and packed.
 
 Each stage takes (spark, docs, root) and returns what the next one works on; the
-last one returns a training batch for each document.  ``root`` is the folder of
+last one returns each document's prepared text with its training batch.  ``root`` is the folder of
 the source tables.
 """
 
@@ -37,8 +37,8 @@ def secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def batches(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """A training batch for each document."""
-    return packing.pack_texts(docs)
+    """Each document's prepared text with its training batch."""
+    return packing.pack_texts(docs, with_text=True)
 
 
 STAGES = [

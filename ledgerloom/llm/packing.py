@@ -76,38 +76,41 @@ def best_limits(sizes: list[int], counts: list[int], buckets: int) -> list[int]:
 
 
 def pack(lengths: DataFrame, buckets: int = BUCKETS, budget: int = BATCH_TOKENS) -> DataFrame:
-    """A batch for every row of ``lengths`` (doc_id, n_tokens).
+    """A batch for every row of ``lengths`` (doc_id, n_tokens, and any others to carry along).
 
     Adds bucket_tokens (the padded length), batch_id, and the place in the batch.
     """
+    columns = lengths.columns
     sized = lengths.withColumn("size", rounded_up(F.col("n_tokens")))
     # At most 64 sizes for each doubling of length.
-    rows = sorted(sized.groupBy("size").count().collect())
+    rows = sorted(sized.groupBy("size").agg(F.count("*"), F.max("n_tokens")).collect())
     if not rows:
         return lengths.select("*", F.lit(1).cast("long").alias("bucket_tokens"), F.lit("").alias("batch_id"),
                               F.lit(0).alias("place"))
-    sizes, counts = map(list, zip(*rows))
+    sizes, counts, longest = map(list, zip(*rows))
     limits = best_limits(sizes, counts, buckets)
     table, start = [], 0
     for limit in limits:
         end = sizes.index(limit) + 1
         parts = -(-sum(counts[start:end]) // PART_ROWS)
-        table.append(F.struct(F.lit(limit).cast("long").alias("limit"), F.lit(parts).alias("parts"),
-                              F.lit(max(1, budget // limit)).alias("rows")))
+        # Documents are padded to the longest one of their bucket.
+        padded = max(1, longest[end - 1])
+        table.append(F.struct(F.lit(limit).cast("long").alias("limit"), F.lit(padded).cast("long").alias("padded"),
+                              F.lit(parts).alias("parts"), F.lit(max(1, budget // padded)).alias("rows")))
         start = end
     bucket = F.element_at(F.filter(F.array(*table), lambda b: b["limit"] >= F.col("size")), 1)
     dealt = sized.withColumn("bucket", bucket).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("bucket.parts")))
     order = Window.partitionBy("bucket.limit", "part").orderBy(F.xxhash64("doc_id"), "doc_id", "n_tokens")
     return (dealt.withColumn("row", F.row_number().over(order) - 1)
-            .select("doc_id", "n_tokens", F.col("bucket.limit").alias("bucket_tokens"),
-                    F.concat_ws("-", "bucket.limit", "part", F.floor(F.col("row") / F.col("bucket.rows"))).alias("batch_id"),
+            .select(*columns, F.col("bucket.padded").alias("bucket_tokens"),
+                    F.concat_ws("-", "bucket.padded", "part", F.floor(F.col("row") / F.col("bucket.rows"))).alias("batch_id"),
                     (F.col("row") % F.col("bucket.rows")).cast("int").alias("place")))
 
 
-def pack_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """`pack` for texts; ``vocabulary`` defaults to a rank file in TOKENIZER_DIR."""
+def pack_texts(docs: DataFrame, vocabulary: str | None = None, with_text: bool = False) -> DataFrame:
+    """`pack` for texts, which the result holds on request; ``vocabulary`` defaults to a rank file in TOKENIZER_DIR."""
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack(materialize(docs.select("doc_id", count_tokens(F.col("text"), vocabulary).alias("n_tokens"))))
+    return pack(materialize(docs.select("doc_id", *["text"] * with_text, count_tokens(F.col("text"), vocabulary).alias("n_tokens"))))
 
 
 def document_batches(spark: SparkSession, root: str) -> DataFrame:
