@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codec import head_size, parse_type
 from ledgerloom.operators.decode import decode_rows
 
-HEX_DIGITS = "^[0-9a-fA-F]*$"
-TOPIC = "^0x[0-9a-fA-F]{64}$"
+HEX_DIGITS = r"^[0-9a-fA-F]*\z"
+TOPIC = r"^0x[0-9a-fA-F]{64}\z"
 _ZEROS = "0" * 64
 _FS = "f" * 64
 _BASE = 10 ** 9

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ADDRESS = r"^0x[0-9a-f]{40}$"
-HASH = r"^0x[0-9a-f]{64}$"
-TOPICS = r"^0x[0-9a-f]{64}(,0x[0-9a-f]{64}){0,3}$"
-HEX = r"^0x[0-9a-f]*$"
+ADDRESS = r"^0x[0-9a-f]{40}\z"
+HASH = r"^0x[0-9a-f]{64}\z"
+TOPICS = r"^0x[0-9a-f]{64}(,0x[0-9a-f]{64}){0,3}\z"
+HEX = r"^0x[0-9a-f]*\z"
 
 
 def _bad(col: str, pattern: str, nullable: bool = False) -> F.Column:
