@@ -202,7 +202,7 @@ def _decode_plain(payload: _Payload, args: list[dict]) -> list[tuple[Column, Col
 
 
 def _valid_hex(text: Column, start: int) -> Column:
-    body = F.substring(text, start + 1, 1 << 30)
+    body = F.substr(text, F.lit(start + 1))
     return (F.coalesce(text.startswith("0x"), F.lit(False)) & (F.length(text) >= start)
             & (F.length(body) % 2 == 0) & body.rlike(HEX_DIGITS))
 
@@ -232,7 +232,7 @@ def decode_event_columns(logs: DataFrame, args: list[dict]) -> DataFrame:
     indexed = [a for a in args if a["indexed"]]
     plain = [a for a in args if not a["indexed"]]
     topics = F.when(F.col("topics") == "", F.array().cast("array<string>")).otherwise(F.split("topics", ","))
-    payload = _Payload(F.substring("data", 3, 1 << 30))
+    payload = _Payload(F.substr("data", F.lit(3)))
     row_ok = (F.size(topics) == 1 + len(indexed)) & _valid_hex(F.col("data"), 2)
     plain_iter = iter(_decode_plain(payload, plain))
     oks, values, t = [], [], 1
@@ -260,6 +260,6 @@ def decode_call_columns(calls: DataFrame, args: list[dict]) -> DataFrame:
     """Add one ``inp_*`` column per argument decoded from ``input`` after its selector."""
     if not supported(args):
         return _fallback(calls, args, "fn", "input")
-    payload = _Payload(F.substring("input", 11, 1 << 30))
+    payload = _Payload(F.substr("input", F.lit(11)))
     pairs = _decode_plain(payload, args)
     return _apply(calls, args, [p[0] for p in pairs], [p[1] for p in pairs], _valid_hex(F.col("input"), 10))

@@ -265,7 +265,7 @@ ENTRY_COLUMNS = ["contract_address", "abi_hash", "kind", "entry_pos", "raw_name"
 def entry_layout(args_col="args") -> F.Column:
     """JSON ``[[key, type, indexed], ...]`` the bulk decoder reads for one entry."""
     return F.to_json(F.transform(args_col, lambda a: F.array(
-        F.substring(a["column"], 5, 1 << 20), a["type"], a["indexed"].cast("string"))))
+        F.substr(a["column"], F.lit(5)), a["type"], a["indexed"].cast("string"))))
 
 
 def layout_json(args: list[dict]) -> str:

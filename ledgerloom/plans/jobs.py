@@ -17,12 +17,12 @@ from ledgerloom.operators.calls import decode_all_calls as _decode_calls
 from ledgerloom.operators.calls import reconciled_calls
 from ledgerloom.operators.catalog import ENTRY_COLUMNS, build_catalog
 from ledgerloom.operators.events import decode_all_events as _decode_events
-from ledgerloom.operators.events import decode_events, matched_events
+from ledgerloom.operators.events import decode_events, decode_unverified, matched_events
 from ledgerloom.operators import tokens
 from ledgerloom.operators.quality import SOURCES, violation_counts, with_reasons
 from ledgerloom.plans import producer as P
 from ledgerloom.plans import typed
-from ledgerloom.plans.store import DECODED_CALLS, DECODED_EVENTS, Store, default_root
+from ledgerloom.plans.store import DECODED_CALLS, DECODED_EVENTS, UNVERIFIED_EVENTS, Store, default_root
 from ledgerloom.session import ensure_package_on_workers, materialize
 from ledgerloom.sources.tables import ChainTables
 
@@ -184,6 +184,12 @@ def decode_all_calls(spark, root):
     return _store(spark, root).overwrite(DECODED_CALLS, _calls(spark, root)).drop("block_range")
 
 
+def decode_unverified_logs(spark, root):
+    """Decode logs of contracts without a readable ABI as verified contracts declare the same events, and store them."""
+    rows = decode_unverified(_tables(spark, root).logs, _all_entries(spark, root))
+    return _store(spark, root).overwrite(UNVERIFIED_EVENTS, rows).drop("block_range")
+
+
 def _event_args(spark, root, entries) -> DataFrame:
     return A.decode_event_args(_decode_events(_tables(spark, root).logs, entries, keep_layout=True))
 
@@ -363,6 +369,12 @@ def materialize_typed_outputs(spark, root):
     return M.materialize_typed_outputs(store)
 
 
+def event_tables_by_signature(spark, root):
+    """Write one typed table per event signature across all published contracts."""
+    from ledgerloom.plans.signature_tables import write_event_tables
+    return write_event_tables(_tables(spark, root).logs, _published_entries(spark, root), _store(spark, root))
+
+
 def update_outputs(spark, root):
     """Bring the dataset's stored outputs up to date with rows that have arrived since the last such run."""
     from ledgerloom.plans import current

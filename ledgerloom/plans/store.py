@@ -35,10 +35,13 @@ CATALOG = "catalog"
 RAW_CALLS = "raw_calls"
 LOG_COUNTS = "log_counts"
 OUTPUT_ROWS = "output_rows"
+UNVERIFIED_EVENTS = "unverified_events"
+EVENT_TABLES = "event_tables"
 
-SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY}
+SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY, EVENT_TABLES}
 BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number",
-                RAW_CALLS: "txn_block_number", LOG_COUNTS: "first_block", OUTPUT_ROWS: "first_block"}
+                RAW_CALLS: "txn_block_number", LOG_COUNTS: "first_block", OUTPUT_ROWS: "first_block",
+                UNVERIFIED_EVENTS: "evt_block_number"}
 
 # Declared schemas of the decoded tables: a table whose every range is empty has no
 # data files to infer a schema from, yet must still read as an empty table.
@@ -54,6 +57,9 @@ SCHEMAS = {
     LOG_COUNTS: "contract_address string, first_block bigint, log_count bigint, block_range bigint",
     OUTPUT_ROWS: ("contract_address string, kind string, selector string, first_block bigint, n bigint, "
                   "block_range bigint"),
+    UNVERIFIED_EVENTS: ("contract_address string, evt_block_number bigint, evt_tx_hash string, evt_index bigint, "
+                        "signature string, declared_by bigint, values array<string>, decode_error string, "
+                        "block_range bigint"),
 }
 #: Tables that a producer run stores. Whoever keeps them current marks them, and any other change ends the mark.
 OUTPUTS = {CATALOG, DECODED_EVENTS, DECODED_CALLS, PUBLISHED, REJECTS}
