@@ -23,8 +23,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from tokenizers import pre_tokenizers
 
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
+WORDS = regex.compile(SPLIT.replace("{L}", r"\p{L}").replace("{N}", r"\p{N}"))
 _NONE = np.iinfo(np.int64).max
 _CACHED_WORDS = 1 << 19
 _CHARS_AT_ONCE = 1 << 20
@@ -40,10 +42,35 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
 
 
+@lru_cache(maxsize=1)
+def unknown_characters() -> tuple[str, str]:
+    """Letters and numbers that `regex` knows and the ``tokenizers`` library, with older Unicode tables, takes for symbols.
+
+    Both as ranges for a character class.
+    """
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    every = "".join(chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000)
+    classes = []
+    for kind, first in ((r"\p{L}", "a"), (r"\p{N}", "1")):
+        line = first + "".join(regex.findall(kind, every))
+        # The library cuts the line where known characters give way to unknown ones, and back.
+        unknown = sorted(ord(c) for _, (a, b) in split.pre_tokenize_str(line)[1::2] for c in line[a:b])
+        starts = [c for c, before in zip(unknown, [-1, *unknown]) if c != before + 1]
+        ends = [c for c, after in zip(unknown, [*unknown[1:], -1]) if c != after - 1]
+        classes.append("".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends)))
+    return classes[0], classes[1]
+
+
 class ByteBpe:
-    """A byte-level BPE vocabulary, from the text of a ``tokenizers`` JSON file."""
+    """A byte-level BPE vocabulary, from the text of a ``tokenizers`` JSON file.
+
+    ``unknown`` is what `unknown_characters` gives.
+    """
 
-    def __init__(self, spec: bytes):
+    def __init__(self, spec: bytes, unknown: tuple[str, str]):
+        self._unknown = re.compile(f"[{''.join(unknown)}]") if any(unknown) else None
+        letters, numbers = (rf"[\p{{{k}}}--[{u}]]" if u else rf"\p{{{k}}}" for k, u in zip("LN", unknown))
+        self._older_words = regex.compile("(?V1)" + SPLIT.replace("{L}", letters).replace("{N}", numbers))
         spec = json.loads(spec)
         vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
         byte = byte_characters()
@@ -108,11 +135,13 @@ class ByteBpe:
         return [ids[a:b] for a, b in zip(np.concatenate(([0], ends[:-1])).tolist(), ends.tolist())]
 
     def _words(self, text: str) -> list[str]:
+        plain = text.isascii() or self._unknown is None or not self._unknown.search(text)
+        words = (WORDS if plain else self._older_words).findall
         if self._special is None or not self._special.search(text):
-            return WORDS.findall(text)
+            return words(text)
         out = []
         for i, part in enumerate(self._special.split(text)):
-            out += [part] if i % 2 else WORDS.findall(part)
+            out += [part] if i % 2 else words(part)
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -131,9 +160,9 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def _loaded(spec: bytes) -> ByteBpe:
+def _loaded(spec: bytes, unknown: tuple[str, str]) -> ByteBpe:
     """One vocabulary per Python worker, kept with its cache of words from task to task."""
-    return ByteBpe(spec)
+    return ByteBpe(spec, unknown)
 
 
 def _runs(texts: list[str]):
@@ -155,6 +184,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, tokens: bool = False) ->
     """
     with open(vocabulary, "rb") as f:
         spec = f.read()
+    unknown = unknown_characters()
     docs = docs.select("doc_id", "text")
     extra = [T.StructField("ids", T.BinaryType())] if tokens else []
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_tokens", T.LongType()),
@@ -162,7 +192,7 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, tokens: bool = False) ->
                            T.StructField("decoded_sha256", T.StringType()), *extra])
 
     def run(batches):
-        bpe = _loaded(spec)
+        bpe = _loaded(spec, unknown)
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             counts, ids_hash, text_hash, kept = [], [], [], []

@@ -155,6 +155,27 @@ def test_bpe_equals_the_tokenizers_library(docs):
         assert rows[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_bpe_splits_every_character_like_the_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    theirs = Tokenizer.from_file(path)
+    with open(path, "rb") as f:
+        ours = bpe.ByteBpe(f.read(), bpe.unknown_characters())
+    every = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000 and (i < 0x20000 or i % 16 == 0 or i >= 0xE0000 and i < 0xE0200)]
+    lines = [" ".join(f"a{c}'ll 1{c}2" for c in every[i:i + 500]) for i in range(0, len(every), 500)]
+    for line, ids in zip(lines, ours.encode(lines)):
+        assert np.frombuffer(ids, "<u4").tolist() == theirs.encode(line, add_special_tokens=False).ids
+
+
+def test_repeated_token_starts_are_scanned_in_linear_time():
+    # Made up for the test: the beginnings of a web token, without its other parts.
+    text = "eyJ" * 300_000
+    assert secret_scan.find_secrets(text, secret_scan.SERVICE_RULES) == []
+    token = "eyJ" + "a" * 9 + ".eyJ" + "b" * 9 + "." + "c" * 9
+    assert secret_scan.find_secrets(f"x={token};", secret_scan.SERVICE_RULES) == [("jwt", 2, 2 + len(token))]
+
+
 def test_pages_survive_the_archive(spark, tmp_path):
     html = [None, "", "<p>a</p>", "<p>a</p>", LONG + "WARC/1.1\r\n\r\n", "é" * 50_000, LONG + "WARC/1.1\r\n\r\n"]
     pages = spark.createDataFrame([(i, f"http://x.example/\n{i}" if i else None, t) for i, t in enumerate(html)],
