@@ -312,6 +312,11 @@ def create_outputs(spark, root, **options):
     return P.create_outputs(_tables(spark, root), _store(spark, root), P.RunOptions(**options)).published
 
 
+def publish_operator_lists(spark, root):
+    """Publish the outputs that all operators' contract lists ask for, in one run."""
+    return P.publish_lists(_tables(spark, root), _store(spark, root))
+
+
 def run_summary(spark, root, **options):
     """Run the producer with `create_outputs`' options and return its totals."""
     return P.create_outputs(_tables(spark, root), _store(spark, root), P.RunOptions(**options)).summary

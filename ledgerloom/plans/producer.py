@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.calls import decode_all_calls
 from ledgerloom.operators.catalog import DEFAULT_NAMESPACE, NAME_LIMIT_BYTES, Catalog, build_catalog
-from ledgerloom.operators.contracts import select_contracts
+from ledgerloom.operators.contracts import distinct_contracts, list_items, select_contracts
 from ledgerloom.operators.events import decode_all_events
-from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, REJECTS, RUN_SUMMARY,
-                                    Store)
+from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, LIST_OUTPUTS, PUBLISHED, REJECTS,
+                                    RUN_SUMMARY, Store)
 from ledgerloom.sources.tables import ChainTables
 
 PUBLISHED_COLUMNS = ["view_name", "contract_address", "kind", "name", "selector", "rows"]
@@ -99,10 +99,14 @@ class RunResult:
     catalog: Catalog
 
 
-def create_outputs(tables: ChainTables, store: Store, opts: RunOptions | None = None) -> RunResult:
-    """Run the producer and store every output; returns the stored listing and summary."""
+def create_outputs(tables: ChainTables, store: Store, opts: RunOptions | None = None,
+                   pairs: DataFrame | None = None) -> RunResult:
+    """Run the producer and store every output; returns the stored listing and summary.
+
+    ``pairs`` are the (contract_address, abi) pairs to publish, if ``opts`` is not to select them.
+    """
     opts = opts or RunOptions()
-    catalog = plan_catalog(tables, opts)
+    catalog = plan_catalog(tables, opts, pairs)
     with store.atomically():
         entries = store.overwrite(CATALOG, catalog.published())
         events = store.overwrite(DECODED_EVENTS, decode_all_events(tables.logs, entries))
@@ -113,6 +117,21 @@ def create_outputs(tables: ChainTables, store: Store, opts: RunOptions | None =
     return RunResult(published.select(*PUBLISHED_COLUMNS), summary.select(*SUMMARY_COLUMNS), catalog)
 
 
+def publish_lists(tables: ChainTables, store: Store, opts: RunOptions | None = None) -> DataFrame:
+    """Publish the contracts of all operator lists in one run; returns each list's outputs.
+
+    A contract that several lists name is decoded and stored once.  Its outputs stay until a run in which no list names
+    it any more.  Lists that are empty or start with a comma ask for nothing.
+    """
+    wanted = (list_items(tables.address_lists).filter(F.col("normalized").isNotNull())
+              .select("list_id", F.col("normalized").alias("contract_address")).distinct())
+    pairs = distinct_contracts(tables.contracts).join(wanted.select("contract_address").distinct(), "contract_address", "left_semi")
+    with store.atomically():
+        published = create_outputs(tables, store, opts, pairs).published
+        owners = store.overwrite(LIST_OUTPUTS, published.join(wanted, "contract_address").select("list_id", "view_name"))
+    return owners.join(published, "view_name").select("list_id", *PUBLISHED_COLUMNS)
+
+
 def create_dry_run(tables: ChainTables, opts: RunOptions | None = None) -> DataFrame:
     """The run summary a producer run would report, writing nothing."""
     opts = opts or RunOptions()

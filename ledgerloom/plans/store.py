@@ -37,8 +37,9 @@ LOG_COUNTS = "log_counts"
 OUTPUT_ROWS = "output_rows"
 UNVERIFIED_EVENTS = "unverified_events"
 EVENT_TABLES = "event_tables"
+LIST_OUTPUTS = "list_outputs"
 
-SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY, EVENT_TABLES}
+SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY, EVENT_TABLES, LIST_OUTPUTS}
 BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number",
                 RAW_CALLS: "txn_block_number", LOG_COUNTS: "first_block", OUTPUT_ROWS: "first_block",
                 UNVERIFIED_EVENTS: "evt_block_number"}
