@@ -278,6 +278,12 @@ def decoded_transactions(spark, root):
     return A.decoded_transactions(_events(spark, root, entries), _calls(spark, root, entries))
 
 
+def trace_token_funds(spark, root, address: str | None = None):
+    """Every address that tokens of ``address`` (by default the busiest sender) could have reached."""
+    from ledgerloom.operators.funds import trace_funds
+    return trace_funds(_transfers(spark, root), address)
+
+
 def approx_distinct_holders(spark, root):
     return A.approx_distinct_holders(_transfers(spark, root))
 
