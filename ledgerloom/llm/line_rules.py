@@ -137,9 +137,9 @@ def apply_rules(docs: DataFrame, host: str = "source") -> DataFrame:
             .agg(F.first("dropped").alias("dropped")))
     # An id may be missing, or stand for several texts.
     same = (docs.doc_id.eqNullSafe(kept.kept_id) & (host_name(host) == kept.kept_host) & (text_hash() == kept.kept_text))
-    return (docs.join(kept.hint("shuffle_hash"), same)
-            .withColumn("text", without_lines(F.col("text"), F.col("dropped"))).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    text = without_lines(docs.text, kept.dropped)
+    return (docs.join(kept.hint("shuffle_hash"), same).select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:

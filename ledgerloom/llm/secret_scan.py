@@ -117,17 +117,21 @@ def scan_versions(versions: DataFrame, ledger: str, rules=RULES, path: str = "do
     paths = rows.select("path", "blob_id")
     current = F.array(*[F.lit(r.key) for r in rules])
     none = F.array().cast("array<string>")
-    pending = (
-        paths.groupBy("blob_id").agg(F.min("path").alias("at"))
-        .join(_ledger(spark, ledger).select("blob_id", "scanned"), "blob_id", "left")
-        .select(F.col("blob_id").alias("id"), "at",
+    # One row stands for each unread blob, named by its least path. Written first: a run with little to read moves few texts.
+    copies = paths.groupBy("blob_id", "path").count().groupBy("blob_id").agg(
+        F.min("path").alias("at"), F.coalesce(F.min_by("count", "path"), F.max("count")).alias("copies"))
+    pending = materialize(
+        copies.join(_ledger(spark, ledger).select("blob_id", "scanned"), "blob_id", "left")
+        .select(F.col("blob_id").alias("id"), "at", "copies",
                 F.array_except(current, F.coalesce("scanned", none)).alias("scanned"))
-        .filter(F.size("scanned") > 0)
-    )
-    # One row stands for each unread blob. Its key holds the path, so that copies don't meet in one task.
-    unread = (rows.join(pending.hint("shuffle_hash"),
-                        (rows.blob_id == pending.id) & rows.path.eqNullSafe(pending["at"]))
-              .select("blob_id", "scanned", "text"))
+        .filter(F.size("scanned") > 0))
+
+    def texts(of: DataFrame) -> DataFrame:
+        # The key holds the path, so that copies don't meet in one task.
+        return rows.join(of, (rows.blob_id == of.id) & rows.path.eqNullSafe(of["at"])).select("blob_id", "scanned", "text")
+    unread, repeated = texts(pending.filter("copies = 1")), pending.filter("copies > 1")
+    if not repeated.isEmpty():
+        unread = unread.union(texts(repeated).dropDuplicates(["blob_id"]))
     unread.mapInArrow(_scan(rules), LEDGER).write.mode("append").parquet(ledger)
 
     def valid(findings: Column) -> Column:
@@ -150,25 +154,25 @@ def mask_secrets(docs: DataFrame, findings: DataFrame, mask: str = "[secret]") -
 
     ``findings`` is the result of `scan_versions` on the same rows.
     """
-    hits = (findings.filter(F.size("findings") > 0)
-            .groupBy(F.col("doc_id").alias("hit_id"), F.col("blob_id").alias("hit_blob"))
-            .agg(F.first("findings").alias("hits")))
+    # Written first: few documents hold secrets, and Spark then sends these to the texts instead of moving all texts.
+    hits = materialize(findings.filter(F.size("findings") > 0)
+                       .groupBy(F.col("doc_id").alias("hit_id"), F.col("blob_id").alias("hit_blob"))
+                       .agg(F.first("findings").alias("found")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def step(done, f):
         fresh = f["start"] >= done["at"]
         return F.struct(
-            F.when(fresh, F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, f["start"] - done["at"]),
+            F.when(fresh, F.concat(done["out"], F.substring(docs.text, done["at"] + 1, f["start"] - done["at"]),
                                    F.lit(mask))).otherwise(done["out"]).alias("out"),
             F.greatest(done["at"], f["end"]).alias("at"))
-    masked = F.aggregate("hits", start, step, lambda done: F.concat(
-        done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    text = F.when(F.col("hits").isNull(), F.col("text")).otherwise(masked)
+    masked = F.aggregate(hits.found, start, step, lambda done: F.concat(
+        done["out"], F.substring(docs.text, done["at"] + 1, F.length(docs.text))))
+    text = F.when(hits.found.isNull(), docs.text).otherwise(masked)
     # An id may be missing, or stand for several texts.
     same = docs.doc_id.eqNullSafe(hits.hit_id) & (F.sha2(F.coalesce(docs.text, F.lit("")), 256) == hits.hit_blob)
-    return (docs.join(hits.hint("shuffle_hash"), same, "left")
-            .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    return (docs.join(hits, same, "left").select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,8 @@ A vantage-point tree over a bounded sample of fingerprints cuts the 64-bit
 Hamming space into shards.  Two fingerprints at most two bits apart share a
 neighbour within one bit of each.  So every fingerprint goes to the shard of
 each point within one bit: the triangle bound prunes all branches that hold
-none, and any linked pair meets in the shard of a shared neighbour.  Shards
+none, and any linked pair meets in the shard of a shared neighbour.  Shards that
+turn out large are divided by vantage points of their own.  Shards
 link their members exactly, and the links of all shards are joined into
 connected components.
 
@@ -15,13 +16,13 @@ an id get no component; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import smallest_reachable
@@ -30,7 +31,9 @@ from ledgerloom.session import materialize
 MAX_BITS = 2
 SAMPLE = 8192            # fingerprints that shape the tree
 SHARD = 4096             # fingerprints aimed at in a shard
-MAX_SHARD = 1 << 16      # denser shards are linked by `_links_by_neighbour`
+MAX_SHARD = 1 << 16      # larger shards are divided further
+VANTAGE_TRIES = 8        # vantage points tried to divide a shard
+LEAST_GAIN = 0.9         # a division must leave no part with a larger share of the shard
 _CHUNK = 1 << 16
 
 
@@ -84,7 +87,7 @@ class VantageTree:
                 c = int(np.argmin(worst))
                 if best is None or worst[c] < best[0]:
                     best = worst[c], v, c
-        if best is None or best[0] > 0.9 * len(points):
+        if best is None or best[0] > LEAST_GAIN * len(points):
             self.leaves += 1
             return -self.leaves
         _, v, c = best
@@ -133,8 +136,51 @@ def _link_shard(pdf: pd.DataFrame) -> pd.DataFrame:
     return links[links.u != links.v]
 
 
+def _cuts(dense: DataFrame) -> DataFrame:
+    """(shard, vantage, cut, share) of every shard: the best vantage point and distance to divide it at.
+
+    ``share`` is what the larger part keeps of the shard's fingerprints.
+    """
+    tries = F.array(*[F.min_by("fp", F.xxhash64("fp", F.lit(i))) for i in range(VANTAGE_TRIES)])
+    tried = materialize(dense.groupBy("shard").agg(tries.alias("tries"), F.count("*").alias("n")))
+    shells = (dense.join(tried, "shard").select("shard", "n", "fp", F.explode("tries").alias("vantage"))
+              .groupBy("shard", "n", "vantage", F.bit_count(F.col("fp").bitwiseXOR(F.col("vantage"))).alias("cut"))
+              .agg(F.count("*").alias("held")))
+    # As in `VantageTree`, fingerprints at the cut and one bit beyond it go both ways.
+    by_cut = Window.partitionBy("shard", "vantage").orderBy("cut")
+    left = F.sum("held").over(by_cut.rangeBetween(Window.unboundedPreceding, 1))
+    right = F.sum("held").over(by_cut.rangeBetween(0, Window.unboundedFollowing))
+    cuts = shells.select("shard", "vantage", "cut", (F.greatest(left, right) / F.col("n")).alias("share"))
+    return materialize(cuts.groupBy("shard").agg(F.min(F.struct("share", "vantage", "cut")).alias("best"))
+                       .select("shard", "best.*"))
+
+
+def _divide(shards: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Grow the tree inside shards of over `MAX_SHARD` fingerprints, one level of all of them at a time.
+
+    Shards are numbered as in a heap, with 2n and 2n + 1 below n.  The second table has the shards that no vantage point
+    divides, if any: very many fingerprints within a few bits of each other.
+    """
+    small, whole = [], []
+    while True:
+        sizes = materialize(shards.groupBy("shard").count().filter(F.col("count") > MAX_SHARD))
+        if sizes.isEmpty():
+            break
+        small.append(shards.join(sizes, "shard", "left_anti"))
+        dense = shards.join(sizes, "shard", "left_semi")
+        cuts = _cuts(dense)
+        stuck = F.col("share") > LEAST_GAIN
+        if not cuts.filter(stuck).isEmpty():
+            whole.append(dense.join(cuts.filter(stuck), "shard", "left_semi"))
+        away = F.bit_count(F.col("fp").bitwiseXOR(F.col("vantage")))
+        below = F.array_compact(F.array(F.when(away <= F.col("cut") + 1, 2 * F.col("shard")),
+                                        F.when(away >= F.col("cut"), 2 * F.col("shard") + 1)))
+        shards = materialize(dense.join(cuts.filter(~stuck), "shard").select("fp", "node", F.explode(below).alias("shard")))
+    return reduce(DataFrame.unionByName, small, shards), reduce(DataFrame.unionByName, whole) if whole else None
+
+
 def _links_by_neighbour(dense: DataFrame) -> DataFrame:
-    """Links of shards that vantage points can't divide further.
+    """Links of shards that no vantage point divides.
 
     All fingerprints within one bit of a value are within two of each other, and there are
     at most 65, so a group by that value links them without comparing pairs.
@@ -166,15 +212,12 @@ def near_duplicates(docs: DataFrame, words: int = 3) -> DataFrame:
     def route(batches):
         for pdf in batches:
             at, shard = tree.shards(pdf["fp"].to_numpy().view(np.uint64))
-            yield pdf.iloc[at].assign(shard=shard)
-    shards = materialize(distinct.select("fp", "node").mapInPandas(route, "fp long, node long, shard int"))
-    dense = [r.shard for r in shards.groupBy("shard").count().filter(F.col("count") > MAX_SHARD).collect()]
-    is_dense = F.col("shard").isin(dense) if dense else F.lit(False)
+            yield pdf.iloc[at].assign(shard=shard + tree.leaves - 1)
+    shards, whole = _divide(materialize(distinct.select("fp", "node").mapInPandas(route, "fp long, node long, shard long")))
     # Shards are small but take time, so they keep partitions of their own.
-    links = (shards.filter(~is_dense).repartition(tree.leaves, "shard").groupBy("shard")
-             .applyInPandas(_link_shard, "u long, v long"))
-    if dense:
-        links = links.union(_links_by_neighbour(shards.filter(is_dense)))
+    links = shards.repartition(tree.leaves, "shard").groupBy("shard").applyInPandas(_link_shard, "u long, v long")
+    if whole is not None:
+        links = links.union(_links_by_neighbour(whole))
     roots = smallest_reachable(spark, links)
     rooted = materialize(distinct.join(roots, distinct.node == roots.id, "left")
                          .select(F.col("fp").alias("of"), "first_id", F.coalesce("root", "node").alias("root")))
@@ -192,10 +235,11 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     first = (groups.filter("doc_id is not null").groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("k"))
              .select(F.col("k.doc_id").alias("first_id"), F.col("k.text_hash").alias("first_text")))
-    rows = docs.withColumn("row_text", text_hash())
-    return (rows.join(first.hint("shuffle_hash"), (rows.doc_id == first.first_id) & (rows.row_text == first.first_text), "left")
-            .filter(F.col("doc_id").isNull() | F.col("first_id").isNotNull())
-            .dropDuplicates(["doc_id", "row_text"]).select(*docs.columns))
+    # The row is kept whole in one column, so its own columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), docs.doc_id.alias("row_id"), text_hash().alias("row_text"))
+    return (rows.join(first.hint("shuffle_hash"), (rows.row_id == first.first_id) & (rows.row_text == first.first_text), "left")
+            .filter(F.col("row_id").isNull() | F.col("first_id").isNotNull())
+            .dropDuplicates(["row_id", "row_text"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

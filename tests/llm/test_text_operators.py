@@ -54,6 +54,30 @@ def test_secrets_are_found_once_and_joined_to_all_paths(docs, tmp_path):
     assert masked[6].text == "x [secret]' [secret] [secret]"
 
 
+def test_copies_without_an_id_are_scanned_once(spark, tmp_path):
+    # Made-up secrets.
+    rows = [(None, "token=abcdef1")] * 500 + [(4, "token=abcdef2")] * 3 + [(4, "x"), (5, "token=abcdef2"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    ledger = str(tmp_path / "ledger")
+    found = secret_scan.scan_versions(docs, ledger).collect()
+    assert spark.read.parquet(ledger).count() == 3
+    assert len(found) == len(rows) and sum(len(r.findings) for r in found) == 504
+
+
+def test_stages_keep_extra_columns_of_any_name(spark, tmp_path):
+    own = lambda c: " ".join(f"{c}{a}{b}" for a in "abcdefgh" for b in "klmnopqr")
+    names = ["dropped", "hits", "found", "hit_id", "row", "row_text", "first_id", "kept_id"]
+    # Made-up secrets.
+    docs = spark.createDataFrame([(i, f"{own(c)} token=abcdef{i}", "h", 0) for i, c in enumerate("st")],
+                                 "doc_id long, text string, source string, n_chars long")
+    docs = docs.withColumns({n: F.lit(n) for n in names})
+    ruled = line_rules.apply_rules(docs)
+    single = simhash.keep_one_of_each(ruled, simhash.near_duplicates(ruled))
+    masked = secret_scan.mask_secrets(single, secret_scan.scan_versions(single, str(tmp_path / "ledger")))
+    assert masked.columns == docs.columns and masked.count() == 2
+    assert all(r.text.endswith(" [secret]") and [r[n] for n in names] == names for r in masked.collect())
+
+
 def test_private_keys_are_masked_whole(spark, tmp_path):
     # Made-up letters in the form of a key.
     body = ["MIIEvQIBADANBgkq+/Ab" * 3 + "wxyz"] * 5 + ["Q0FGRQ=="]
@@ -135,6 +159,25 @@ def test_fingerprint_groups_equal_brute_force(spark):
     assert [roots.get(i, i) for i in range(len(points))] == want.tolist()
 
 
+def test_large_shards_are_divided_by_the_tree(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 1 << 62, 400, dtype=np.uint64)
+    one, two = (np.uint64(1) << rng.integers(0, 62, 400).astype(np.uint64) for _ in range(2))
+    points = np.unique(np.concatenate([base, base ^ one, base ^ one ^ two]))
+    rows = [(int(p), int(p), 1) for p in points]
+    monkeypatch.setattr(simhash, "MAX_SHARD", 150)
+    shards, whole = simhash._divide(spark.createDataFrame(rows, "fp long, node long, shard long"))
+    members = shards.toPandas().groupby("shard")["fp"].apply(set)
+    assert whole is None and len(members) > 8 and members.map(len).max() <= 150
+    close = np.argwhere(np.triu(np.bitwise_count(points[:, None] ^ points) <= 2, 1))
+    assert len(close) > 800
+    assert all(any({int(points[i]), int(points[j])} <= m for m in members) for i, j in close)
+    # Within a few bits of each other, fingerprints can't be divided, and are handed back whole.
+    near = [(1 << i | 1 << j, 0, 1) for i in range(30) for j in range(i)]
+    shards, whole = simhash._divide(spark.createDataFrame(near, "fp long, node long, shard long"))
+    assert {r.fp for r in shards.collect()} | {r.fp for r in whole.collect() if whole} == {r[0] for r in near}
+
+
 def test_near_duplicates_of_odd_texts(docs):
     rows = by_id(simhash.near_duplicates(docs))
     fps = [simhash.fingerprint(t) for t in TEXTS]
