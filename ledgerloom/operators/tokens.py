@@ -15,6 +15,7 @@ from ledgerloom.functions.bignum import exact_total, limb_sums
 from ledgerloom.functions.hexexpr import decode_event_columns
 from ledgerloom.functions.keccak import keccak256_hex
 from ledgerloom.operators.events import event_entries, topic0
+from ledgerloom.session import materialize
 
 TRANSFER_SIGNATURE = "Transfer(address,address,uint256)"
 APPROVAL_SIGNATURE = "Approval(address,address,uint256)"
@@ -82,13 +83,18 @@ def collectible_ownership(logs: DataFrame, entries: DataFrame) -> DataFrame:
         F.lead("evt_block_number").over(order).alias("until_block"), F.lead("evt_index").over(order).alias("until_index"))
 
 
+def pool_swaps(logs: DataFrame, entries: DataFrame, *more: str) -> DataFrame:
+    """Every swap of every exchange pool once; amounts that leave the pool are negative."""
+    names = ["sender", "recipient", "amount0", "amount1", "root", "liquidity", "tick"]
+    return once(known_events(logs, entries, SWAP_SIGNATURE, names, [None] * 7, *more))
+
+
 def pool_daily_prices(logs: DataFrame, entries: DataFrame) -> DataFrame:
     """Opening, highest, lowest and closing price and exact volumes per pool and UTC day.
 
     Swap events carry the square root of the price times 2^96.
     """
-    names = ["sender", "recipient", "amount0", "amount1", "root", "liquidity", "tick"]
-    swaps = once(known_events(logs, entries, SWAP_SIGNATURE, names, [None] * 7, "block_timestamp"))
+    swaps = pool_swaps(logs, entries, "block_timestamp")
     price = F.pow(F.col("root").cast("double") / F.lit(2.0 ** 96), F.lit(2.0))
     day = F.date_from_unix_date(F.floor(F.unix_seconds("block_timestamp") / 86400).cast("int"))
     size = lambda amount: F.regexp_replace(amount, "^-", "")
@@ -99,3 +105,29 @@ def pool_daily_prices(logs: DataFrame, entries: DataFrame) -> DataFrame:
         *limb_sums(size("amount0"), prefix="a"), *limb_sums(size("amount1"), prefix="b"))
     return days.select("contract_address", "day", "open", "high", "low", "close", "swaps",
                        exact_total("a").alias("volume0"), exact_total("b").alias("volume1"))
+
+
+def sandwiched_swaps(swaps: DataFrame) -> DataFrame:
+    """Swaps that another trader framed: the same way before, and back again after, within one block of one pool.
+
+    Takes the result of ``pool_swaps``.  The last swap before and the first one after are named; both lie in other
+    transactions than the framed one.
+    """
+    pool = ["contract_address", "evt_block_number"]
+    moves = materialize(swaps.filter("amount0 != '0'").select(
+        *pool, F.col("sender").alias("trader"), F.struct("evt_index", "evt_tx_hash").alias("at"),
+        F.col("amount0").startswith("-").alias("buys")))
+    # Only traders who went both ways can frame others. The size of a block bounds their lists.
+    own = lambda buys: F.collect_list(F.when(F.col("buys") == buys, F.col("at")))
+    both = (moves.groupBy(*pool, F.col("trader").alias("attacker")).agg(own(True).alias("bought"), own(False).alias("sold"))
+            .filter((F.size("bought") > 0) & (F.size("sold") > 0)))
+    there, back = F.when(F.col("buys"), F.col("bought")).otherwise(F.col("sold")), F.when(F.col("buys"), F.col("sold")).otherwise(F.col("bought"))
+    other = lambda swap: swap["evt_tx_hash"] != F.col("at.evt_tx_hash")
+    return (moves.join(both, pool).filter(F.col("trader") != F.col("attacker"))
+            .withColumn("front", F.array_max(F.filter(there, lambda s: (s < F.col("at")) & other(s))))
+            .withColumn("back", F.array_min(F.filter(back, lambda s: (s > F.col("at")) & other(s))))
+            .filter(F.col("front").isNotNull() & F.col("back").isNotNull())
+            .select(*pool, F.col("trader").alias("victim"), F.col("at.evt_tx_hash").alias("victim_tx"),
+                    F.col("at.evt_index").alias("victim_index"), "attacker", F.col("front.evt_tx_hash").alias("front_tx"),
+                    F.col("front.evt_index").alias("front_index"), F.col("back.evt_tx_hash").alias("back_tx"),
+                    F.col("back.evt_index").alias("back_index")))

@@ -18,11 +18,11 @@ from ledgerloom.operators.calls import reconciled_calls
 from ledgerloom.operators.catalog import ENTRY_COLUMNS, build_catalog
 from ledgerloom.operators.events import decode_all_events as _decode_events
 from ledgerloom.operators.events import decode_events, decode_unverified, matched_events
-from ledgerloom.operators import tokens
+from ledgerloom.operators import mentions, tokens
 from ledgerloom.operators.quality import SOURCES, violation_counts, with_reasons
 from ledgerloom.plans import producer as P
 from ledgerloom.plans import typed
-from ledgerloom.plans.store import DECODED_CALLS, DECODED_EVENTS, UNVERIFIED_EVENTS, Store, default_root
+from ledgerloom.plans.store import ADDRESS_MENTIONS, DECODED_CALLS, DECODED_EVENTS, UNVERIFIED_EVENTS, Store, default_root
 from ledgerloom.session import ensure_package_on_workers, materialize
 from ledgerloom.sources.tables import ChainTables
 
@@ -272,6 +272,18 @@ def pool_daily_prices(spark, root):
     return tokens.pool_daily_prices(_tables(spark, root).logs, _published_entries(spark, root))
 
 
+def sandwiched_swaps(spark, root):
+    """Exchange swaps that another trader framed by swaps of their own."""
+    return tokens.sandwiched_swaps(tokens.pool_swaps(_tables(spark, root).logs, _published_entries(spark, root)))
+
+
+def address_mentions(spark, root):
+    """Store and return the index of all event and function arguments that ever named each address."""
+    entries = _published_entries(spark, root)
+    index = mentions.address_mentions(_event_args(spark, root, entries), _call_args(spark, root, entries))
+    return _store(spark, root).overwrite(ADDRESS_MENTIONS, index)
+
+
 def decoded_transactions(spark, root):
     """Each transaction with the published functions it called and the published events it emitted."""
     entries = _published_entries(spark, root)

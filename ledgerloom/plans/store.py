@@ -38,6 +38,7 @@ OUTPUT_ROWS = "output_rows"
 UNVERIFIED_EVENTS = "unverified_events"
 EVENT_TABLES = "event_tables"
 LIST_OUTPUTS = "list_outputs"
+ADDRESS_MENTIONS = "address_mentions"
 
 SMALL_TABLES = {PUBLISHED, REJECTS, RUN_SUMMARY, EVENT_TABLES, LIST_OUTPUTS}
 BLOCK_COLUMN = {DECODED_EVENTS: "evt_block_number", DECODED_CALLS: "txn_block_number",
