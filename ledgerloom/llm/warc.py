@@ -89,7 +89,8 @@ def page_records(page_id, url, html, first_id, date: str, segment: int) -> list[
     digest = sha1_base32(payload)
     own = _id(page_id, digest)
     fields = {"WARC-Type": "response", "WARC-Record-ID": own, "WARC-Date": date,
-              "WARC-Target-URI": None if url is None else quote(url, safe="%/:=&?~#+!$,;'@()*[]"),
+              # Every record must name its target, so a page without an address goes by its id.
+              "WARC-Target-URI": quote(url or f"urn:x-page:{page_id}", safe="%/:=&?~#+!$,;'@()*[]"),
               "WARC-Payload-Digest": f"sha1:{digest}", "X-Page-ID": page_id,
               "Content-Type": "application/http; msgtype=response"}
     if first_id is not None:
@@ -104,7 +105,7 @@ def page_records(page_id, url, html, first_id, date: str, segment: int) -> list[
     for i, part in enumerate(parts[1:], 2):
         out.append(record({
             "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, own + str(i))}>",
-            "WARC-Date": date, "WARC-Segment-Origin-ID": own, "WARC-Segment-Number": i,
+            "WARC-Date": date, "WARC-Target-URI": fields["WARC-Target-URI"], "WARC-Segment-Origin-ID": own, "WARC-Segment-Number": i,
             "WARC-Segment-Total-Length": len(block) if i == len(parts) else None}, part))
     return out
 

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import itertools
 import os
 import re
@@ -232,6 +233,13 @@ def test_pages_survive_the_archive(spark, tmp_path):
         assert (rows[i].record_type, rows[i].refers_to) == (("response", None) if first == i else ("revisit", first))
 
 
+def test_every_record_names_its_target():
+    for url, target in (("http://x.example/a b", "http://x.example/a%20b"), (None, "urn:x-page:7"), ("", "urn:x-page:7")):
+        records = warc.page_records(7, url, LONG, None, "2024-01-01T00:00:00Z", 10_000)
+        read = list(warc.parse_records(io.BytesIO(b"".join(r + b"\n" for r in records))))
+        assert len(read) > 2 and {fields["warc-target-uri"] for fields, _ in read} == {target}
+
+
 def test_line_rules_drop_shared_lines_but_not_copies(spark):
     own = lambda i: " ".join(f"w{i}x{k}{'abcdefghij'[k % 10]}" for k in range(60))
     letters = lambda i: "".join("abcdefghij"[int(c)] for c in str(i))
