@@ -80,23 +80,21 @@ def publish_contract_batch(tables: ChainTables, store: Store, batch: DataFrame,
 def _publish_addresses(tables: ChainTables, store: Store, rows: DataFrame, opts: RunOptions) -> None:
     touched = rows.select("contract_address").distinct()
     seen = store.append(METADATA_SEEN, rows).join(touched, "contract_address", "left_semi")
-    pairs = active_contracts(seen, tables.logs.join(touched, F.col("address") == F.col("contract_address"), "left_semi"),
-                             opts.min_logs).select("contract_address", "abi")
+    pairs = active_contracts(seen, tables.logs, opts.min_logs).select("contract_address", "abi")
     catalog = build_catalog(pairs, opts.namespace, opts.name_limit)
-    entries = catalog.published()
-
-    def mine(table: DataFrame, address: str) -> DataFrame:
-        return table.join(touched.withColumnRenamed("contract_address", address), address, "left_semi")
-    events = materialize(decode_all_events(mine(tables.logs, "address"), entries))
-    calls = materialize(decode_all_calls(mine(tables.transactions, "to_address"), mine(tables.traces, "to_address"), entries))
+    entries = materialize(catalog.published())
+    # Decoding leaves out all addresses without entries. Its rows are written once, where they stay.
+    events = store.stage(DECODED_EVENTS, decode_all_events(tables.logs, entries))
+    calls = store.stage(DECODED_CALLS, decode_all_calls(tables.transactions, tables.traces, entries))
+    listing = output_rows(entries, store.staged(DECODED_EVENTS, events), store.staged(DECODED_CALLS, calls))
     # Only addresses published before have rows to replace.
-    known = mine(store.read(CATALOG), "contract_address").select("contract_address").distinct() \
+    known = store.read(CATALOG).join(touched, "contract_address", "left_semi").select("contract_address").distinct() \
         if store.exists(CATALOG) else None
     if known is not None and known.isEmpty():
         known = None
     store.merge(DECODED_EVENTS, events, remove_keys=known)
     store.merge(DECODED_CALLS, calls, remove_keys=known)
-    for name, new in ((CATALOG, entries), (REJECTS, catalog.rejects()), (PUBLISHED, output_rows(entries, events, calls))):
+    for name, new in ((CATALOG, entries), (REJECTS, catalog.rejects()), (PUBLISHED, listing)):
         if store.exists(name):
             new = store.read(name).join(touched, "contract_address", "left_anti").unionByName(new)
         store.overwrite(name, new)

@@ -76,3 +76,17 @@ def test_batch_without_catalog_calls_changes_nothing(spark, data_dir, tmp_path):
     plain = scan_transactions(tables.transactions).filter("input = '0x'")
     calls_batch(store, plain, 0)
     assert not store.exists(DECODED_CALLS)
+
+
+def test_contract_batch_writes_decoded_rows_once(spark, data_dir, tmp_path, monkeypatch):
+    from ledgerloom.plans.producer import RunOptions
+    from ledgerloom.plans.store import DECODED_CALLS, DECODED_EVENTS, Store
+    from ledgerloom.sources.tables import ChainTables
+    from ledgerloom.streaming import pipelines
+
+    written, write = [], pipelines.materialize
+    monkeypatch.setattr(pipelines, "materialize", lambda df: written.append(df.columns) or write(df))
+    tables, store = ChainTables(spark, f"{data_dir}/sf0.001"), Store(spark, str(tmp_path))
+    pipelines.publish_contract_batch(tables, store, tables.contracts, 0, RunOptions())
+    assert not store.read(DECODED_EVENTS).isEmpty() and not store.read(DECODED_CALLS).isEmpty()
+    assert written and not any("decode_error" in columns for columns in written)
