@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans import current, maintenance
 from ledgerloom.plans.current import ChainRows
 from ledgerloom.plans.producer import create_outputs
-from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, REJECTS, RUN_SUMMARY, Store)
+from ledgerloom.plans.store import (CATALOG, DECODED_CALLS, DECODED_EVENTS, PUBLISHED, REJECTS, RUN_SUMMARY, SCHEMAS, Store)
 from ledgerloom.sources.tables import ChainTables
 from ledgerloom.streaming import pipelines
 
@@ -135,3 +135,19 @@ def test_merging_files_beside_readers_and_writers(spark, tmp_path):
     maintenance.compact_outputs(store)
     maintenance.compact_outputs(store)
     assert store._latest()[0] <= version + 1 and store.read(DECODED_EVENTS).select("evt_index").distinct().count() == 281
+
+
+def test_each_merged_file_has_a_task_of_its_own(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    # More block ranges than the session has shuffle partitions; the hashes are made up for the test.
+    events = spark.range(600).selectExpr(
+        "'0xa' AS contract_address", "(id % 6) * 50000 AS evt_block_number", "hex(id) AS evt_tx_hash", "id AS evt_index", "'E' AS name",
+        "'0xe' AS selector", "map('k', 'v') AS args", "CAST(NULL AS string) AS decode_error")
+    for part in range(3):
+        store.append(DECODED_EVENTS, events.filter(F.col("evt_index") % 3 == part))
+    store.append(DECODED_CALLS, spark.createDataFrame([], SCHEMAS[DECODED_CALLS]).drop("block_range"))
+    merged = maintenance.compact_outputs(store).first()
+    # A file's name begins with the number of its task.
+    tasks = {os.path.basename(f)[:10] for f in store.read(DECODED_EVENTS).inputFiles()}
+    assert (merged["rows"], merged.files_after, len(tasks)) == (600, 6, 6)
+    assert maintenance._too_many({"0": [100] * 10}, 600) == {"0": 3}
