@@ -144,7 +144,7 @@ def test_each_merged_file_has_a_task_of_its_own(spark, tmp_path):
         "'0xa' AS contract_address", "(id % 6) * 50000 AS evt_block_number", "hex(id) AS evt_tx_hash", "id AS evt_index", "'E' AS name",
         "'0xe' AS selector", "map('k', 'v') AS args", "CAST(NULL AS string) AS decode_error")
     for part in range(3):
-        store.append(DECODED_EVENTS, events.filter(F.col("evt_index") % 3 == part))
+        store.append(DECODED_EVENTS, events.filter(F.floor(F.col("evt_index") / 200) == part))
     store.append(DECODED_CALLS, spark.createDataFrame([], SCHEMAS[DECODED_CALLS]).drop("block_range"))
     merged = maintenance.compact_outputs(store).first()
     # A file's name begins with the number of its task.

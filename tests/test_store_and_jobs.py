@@ -117,3 +117,11 @@ def test_typed_outputs_read_like_the_typed_view(spark, data_dir, tmp_path):
     assert got.columns == view.columns
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, view.collect()))
     assert listing[name]["rows"] == view.count()
+
+
+def test_a_typed_output_has_one_file(spark, data_dir, tmp_path):
+    store = Store(spark, str(tmp_path / "ws"))
+    create_outputs(ChainTables(spark, f"{data_dir}/sf0.01"), store)
+    assert len(store.files(DECODED_EVENTS)) > 1
+    filled = M.materialize_typed_outputs(store).filter("rows > 0").count()
+    assert len(list((tmp_path / "ws" / "typed").rglob("*.parquet"))) == filled
